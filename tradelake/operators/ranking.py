@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelake.functions.codes import file_year
+from tradelake.operators.silver import SILVER_CTES
 
 MILLION = 1e6
 
@@ -148,3 +149,63 @@ def rank_climbers(ranking: DataFrame) -> DataFrame:
             "new_total_usd",
         )
     )
+
+
+# DuckDB SQL over the input tables for the ranking queries.
+def _ranking_sql(state_filter: str, partition: str, state_col: str) -> str:
+    return f"""
+WITH {SILVER_CTES},
+totals AS (
+    SELECT year, {state_col} AS state, ncm_code, max(ncm_description) AS ncm_description,
+           sum(value_usd) / 1000000.0::DOUBLE AS total_usd
+    FROM silver {state_filter}
+    GROUP BY year, {state_col}, ncm_code
+),
+ranking AS (
+    SELECT year, state, ncm_code, ncm_description, total_usd,
+           CAST(row_number() OVER (PARTITION BY {partition}
+                ORDER BY total_usd DESC, ncm_code ASC NULLS LAST) AS INTEGER) AS position
+    FROM totals
+)"""
+
+
+SP_RANKING_CTES = _ranking_sql("WHERE state = 'SP'", "year", "'SP'")
+
+PRODUCT_RANKING_SQL = f"{SP_RANKING_CTES} SELECT * FROM ranking"
+
+PRODUCT_RANKING_ALL_STATES_SQL = (
+    _ranking_sql("", "year, state", "state") + " SELECT * FROM ranking"
+)
+
+TOP_PRODUCTS_SP_SQL = f"{SP_RANKING_CTES} SELECT * FROM ranking WHERE position <= 10"
+
+PRODUCT_RANK_HISTORY_SQL = f"""{SP_RANKING_CTES},
+per_year AS (SELECT year, count(*) AS products, sum(total_usd) AS year_total FROM ranking GROUP BY year)
+SELECT r.year, r.position, r.total_usd, p.products, r.total_usd / p.year_total * 100 AS share_pct
+FROM ranking r JOIN per_year p USING (year) WHERE r.ncm_code = '30043929'
+"""
+
+RANK_CLIMBERS_SQL = f"""{SP_RANKING_CTES}
+SELECT n.year, n.ncm_code, o.position AS old_position, n.position AS new_position,
+       o.position - n.position AS places, o.total_usd AS old_total_usd, n.total_usd AS new_total_usd
+FROM ranking n JOIN ranking o ON o.ncm_code = n.ncm_code AND o.year = n.year - 1
+WHERE n.position < o.position
+"""
+
+# Gold rows per source year: the SP ranking numbered within (source_year, year).
+def gold_sql(source_years: str) -> str:
+    return f"""
+WITH {SILVER_CTES},
+totals AS (
+    SELECT source_year, year, 'SP' AS state, ncm_code, max(ncm_description) AS ncm_description,
+           sum(value_usd) / 1000000.0::DOUBLE AS total_usd
+    FROM silver WHERE state = 'SP' AND source_year IN ({source_years})
+    GROUP BY source_year, year, ncm_code
+)
+SELECT source_year, year, state, ncm_code, ncm_description, total_usd,
+       CAST(row_number() OVER (PARTITION BY source_year, year
+            ORDER BY total_usd DESC, ncm_code ASC NULLS LAST) AS INTEGER) AS position
+FROM totals"""
+
+
+GOLD_ALL_LANDED_YEARS_SQL = gold_sql("SELECT file_year FROM current_landing")

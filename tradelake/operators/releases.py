@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tradelake.operators.silver import with_code_stats, kept_lines
 from tradelake.schemas import RECORD_COLUMNS
-from tradelake.sources.landings import lines_of, ranked_landings
+from tradelake.sources.landings import RECORD_COLUMNS_SQL, lines_of, ranked_landings
+from tradelake.sources.nomenclature import DIMENSION_CTE
 
 
 def latest_two_landings(landed_files: DataFrame) -> DataFrame:
@@ -80,3 +81,54 @@ def revision_impact(
         *[F.coalesce(F.col(c), zero).alias(c) for c in ["old_rows", "new_rows", "old_usd", "new_usd"]],
     )
     return out.withColumn("delta_usd", F.col("new_usd") - F.col("old_usd"))
+
+
+# DuckDB SQL over the input tables: the two latest landings of each file
+# with two or more, and the two queries comparing them.
+LATEST_TWO_CTE = """
+ranked_landings AS (
+    SELECT landing_id, file_name, row_number() OVER (
+        PARTITION BY file_name ORDER BY landed_at DESC, landing_id DESC) AS recency
+    FROM landed_files WHERE http_status = 200
+),
+pairs AS (
+    SELECT landing_id, file_name, CASE WHEN recency = 1 THEN 'new' ELSE 'old' END AS side
+    FROM ranked_landings
+    WHERE recency <= 2
+      AND file_name IN (SELECT file_name FROM ranked_landings WHERE recency = 2)
+),
+tagged AS (
+    SELECT i.*, p.side FROM import_rows i
+    JOIN pairs p ON i.landing_id = p.landing_id AND i.source_file = p.file_name
+)"""
+
+RELEASE_DIFF_SQL = f"""
+WITH {LATEST_TWO_CTE},
+counted AS (
+    SELECT {RECORD_COLUMNS_SQL}, source_file AS file_name,
+           count(*) FILTER (WHERE side = 'new') AS n_new,
+           count(*) FILTER (WHERE side = 'old') AS n_old
+    FROM tagged GROUP BY ALL
+)
+SELECT {RECORD_COLUMNS_SQL}, file_name,
+       CASE WHEN n_new > n_old THEN 'added' ELSE 'removed' END AS change,
+       abs(n_new - n_old) AS copies
+FROM counted WHERE n_new <> n_old
+"""
+
+REVISION_IMPACT_SQL = f"""
+WITH {LATEST_TWO_CTE}, {DIMENSION_CTE},
+rows AS (
+    SELECT t.source_file AS file_name, t.co_ano AS year, t.sg_uf_ncm AS state, t.side, t.vl_fob
+    FROM tagged t LEFT JOIN dim d ON t.co_ncm = d.ncm_code
+    WHERE t.vl_fob > 0
+)
+SELECT file_name, year, state,
+       count(*) FILTER (WHERE side = 'old') AS old_rows,
+       count(*) FILTER (WHERE side = 'new') AS new_rows,
+       CAST(coalesce(sum(vl_fob) FILTER (WHERE side = 'old'), 0) AS BIGINT) AS old_usd,
+       CAST(coalesce(sum(vl_fob) FILTER (WHERE side = 'new'), 0) AS BIGINT) AS new_usd,
+       CAST(coalesce(sum(vl_fob) FILTER (WHERE side = 'new'), 0)
+            - coalesce(sum(vl_fob) FILTER (WHERE side = 'old'), 0) AS BIGINT) AS delta_usd
+FROM rows GROUP BY file_name, year, state
+"""

@@ -25,3 +25,35 @@ def run_year_resolution(run_requests: DataFrame) -> DataFrame:
 def resolved_years(resolution: DataFrame) -> DataFrame:
     """The distinct years that requests resolve to."""
     return resolution.where(F.col("year").isNotNull()).select("year").distinct()
+
+
+# DuckDB SQL over run_requests stating each request's resolved year.
+RUN_YEAR_RESOLUTION_SQL = """
+WITH checked AS (
+    SELECT *, CASE WHEN json_valid(conf) THEN json_type(conf) END AS conf_type
+    FROM run_requests
+),
+parsed AS (
+    SELECT *,
+           conf IS NULL AS no_conf,
+           coalesce(conf_type = 'OBJECT', false) AS is_object,
+           CASE WHEN conf_type = 'OBJECT' THEN json_type(conf, '$.target_year') END AS target_type,
+           CASE WHEN conf_type = 'OBJECT' THEN json_extract_string(conf, '$.target_year') END
+               AS target_text
+    FROM checked
+),
+resolved AS (
+    SELECT *,
+           CASE WHEN target_type IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(target_text AS INTEGER)
+                WHEN target_type = 'VARCHAR' AND regexp_full_match(target_text, '[0-9]{4}')
+                THEN CAST(target_text AS INTEGER) END AS conf_year,
+           no_conf OR (is_object AND target_type IS NULL) AS from_interval
+    FROM parsed
+)
+SELECT dag_run_id, run_type, state,
+       CAST(CASE WHEN from_interval THEN year(data_interval_start AT TIME ZONE 'UTC')
+                 ELSE conf_year END AS INTEGER) AS year,
+       CASE WHEN from_interval THEN 'interval'
+            WHEN conf_year IS NOT NULL THEN 'conf' ELSE 'invalid' END AS source
+FROM resolved
+"""

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from tradelake.functions.codes import file_year, is_eight_digit
 from tradelake.operators.sizing import DIMENSION_ROWS, broadcast_if_bounded
 from tradelake.schemas import FLOW_TYPE, IMPORT_ROWS, RECORD_COLUMNS
-from tradelake.sources.nomenclature import code_stats
+from tradelake.sources.landings import CURRENT_LINES_CTE, RECORD_COLUMNS_SQL
+from tradelake.sources.nomenclature import DIMENSION_CTE, code_stats
 
 
 def is_kept() -> Column:
@@ -183,3 +184,98 @@ def partial_year_flags(lines: DataFrame) -> DataFrame:
         )
         .withColumn("partial", F.col("months") < 12)
     )
+
+
+# DuckDB SQL over the input tables. SILVER_CTES defines current_lines, dim
+# and silver (with ``matched``: whether a nomenclature record joined).
+SILVER_CTES = f"""{CURRENT_LINES_CTE},
+{DIMENSION_CTE},
+silver_all AS (
+    SELECT l.file_year AS source_year, l.co_ano AS year, l.co_mes AS month,
+           l.sg_uf_ncm AS state, l.co_pais AS country_code, l.vl_fob AS value_usd,
+           'IMPORT' AS flow_type, l.co_ncm AS ncm_code, d.ncm_description,
+           d.ncm_code IS NOT NULL AS matched
+    FROM current_lines l LEFT JOIN dim d ON l.co_ncm = d.ncm_code
+    WHERE l.vl_fob > 0
+),
+silver AS (
+    SELECT source_year, year, month, state, country_code, value_usd, flow_type,
+           ncm_code, ncm_description
+    FROM silver_all
+)"""
+
+SILVER_ROWS_SQL = f"WITH {SILVER_CTES} SELECT * FROM silver"
+
+REJECTED_VALUE_ROWS_SQL = f"""
+WITH {CURRENT_LINES_CTE}
+SELECT {RECORD_COLUMNS_SQL}, source_file, landing_id,
+       CASE WHEN vl_fob IS NULL THEN 'null' WHEN vl_fob = 0 THEN 'zero' ELSE 'negative' END AS reason
+FROM current_lines WHERE vl_fob IS NULL OR vl_fob <= 0
+"""
+
+SILVER_RECONCILIATION_SQL = f"""
+WITH {SILVER_CTES},
+lines AS (
+    SELECT file_year, count(*) AS current_lines,
+           count(*) FILTER (WHERE NOT coalesce(vl_fob > 0, false)) AS rejected_lines,
+           count(*) FILTER (WHERE vl_fob > 0) AS kept_lines,
+           coalesce(sum(vl_fob) FILTER (WHERE vl_fob > 0), 0) AS kept_value
+    FROM current_lines GROUP BY file_year
+),
+rows AS (
+    SELECT source_year AS file_year, count(*) AS silver_rows,
+           count(*) FILTER (WHERE NOT matched) AS unmatched_rows,
+           sum(value_usd) AS silver_value
+    FROM silver_all GROUP BY source_year
+)
+SELECT c.file_year,
+       CAST(coalesce(l.current_lines, 0) AS BIGINT) AS current_lines,
+       CAST(coalesce(l.rejected_lines, 0) AS BIGINT) AS rejected_lines,
+       CAST(coalesce(l.kept_lines, 0) AS BIGINT) AS kept_lines,
+       CAST(coalesce(r.silver_rows, 0) AS BIGINT) AS silver_rows,
+       CAST(coalesce(r.unmatched_rows, 0) AS BIGINT) AS unmatched_rows,
+       CAST(coalesce(l.kept_value, 0) AS BIGINT) AS kept_value,
+       CAST(coalesce(r.silver_value, 0) AS BIGINT) AS silver_value
+FROM current_landing c
+LEFT JOIN lines l USING (file_year)
+LEFT JOIN rows r USING (file_year)
+"""
+
+UNMATCHED_CODE_SUMMARY_SQL = f"""
+WITH {SILVER_CTES}
+SELECT ncm_code, count(*) AS rows, CAST(sum(value_usd) AS BIGINT) AS value_usd,
+       list_sort(list(DISTINCT year)) AS years
+FROM silver_all WHERE NOT matched GROUP BY ncm_code
+"""
+
+MALFORMED_CODE_ROWS_SQL = f"""
+WITH {CURRENT_LINES_CTE}
+SELECT co_ncm, count(*) AS lines, count(*) FILTER (WHERE vl_fob > 0) AS positive_value_lines
+FROM current_lines
+WHERE co_ncm IS NULL OR NOT regexp_full_match(co_ncm, '[0-9]{{8}}')
+GROUP BY co_ncm
+"""
+
+DUPLICATE_BRONZE_ROWS_SQL = f"""
+SELECT {RECORD_COLUMNS_SQL}, i.landing_id, i.source_file, count(*) AS copies
+FROM import_rows i
+JOIN landed_files f ON i.landing_id = f.landing_id AND i.source_file = f.file_name
+WHERE f.http_status = 200
+GROUP BY ALL HAVING count(*) > 1
+"""
+
+YEAR_MISMATCH_CHECK_SQL = f"""
+WITH {CURRENT_LINES_CTE}
+SELECT source_file, file_year, co_ano, count(*) AS lines, CAST(sum(vl_fob) AS BIGINT) AS value_usd
+FROM current_lines WHERE co_ano <> file_year
+GROUP BY source_file, file_year, co_ano
+"""
+
+PARTIAL_YEAR_FLAGS_SQL = f"""
+WITH {SILVER_CTES}
+SELECT year,
+       count(DISTINCT month) FILTER (WHERE month BETWEEN 1 AND 12) AS months,
+       max(month) FILTER (WHERE month BETWEEN 1 AND 12) AS last_month,
+       count(DISTINCT month) FILTER (WHERE month BETWEEN 1 AND 12) < 12 AS partial
+FROM silver GROUP BY year
+"""

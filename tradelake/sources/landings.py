@@ -192,3 +192,64 @@ def missing_year_files(
             F.col("last_status").cast("int").alias("last_status"),
         )
     )
+
+
+# DuckDB SQL, over the input tables as views, stating which lines are
+# current: a common-table-expression list other statements start from.
+CURRENT_LINES_CTE = """
+current_landing AS (
+    SELECT file_name, landing_id, landed_at,
+           CAST(regexp_extract(file_name, 'IMP_([0-9]{4})', 1) AS INTEGER) AS file_year
+    FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY file_name ORDER BY landed_at DESC, landing_id DESC) AS recency
+        FROM landed_files WHERE http_status = 200)
+    WHERE recency = 1
+),
+current_lines AS (
+    SELECT i.*, c.file_year
+    FROM import_rows i
+    JOIN current_landing c ON i.landing_id = c.landing_id AND i.source_file = c.file_name
+)"""
+
+RECORD_COLUMNS_SQL = (
+    "co_ano, co_mes, co_ncm, co_unid, co_pais, sg_uf_ncm, co_via, co_urf, "
+    "qt_estat, kg_liquido, vl_fob, vl_frete, vl_seguro"
+)
+
+BRONZE_SCAN_SQL = f"""
+WITH {CURRENT_LINES_CTE}
+SELECT {RECORD_COLUMNS_SQL}, source_file, landing_id, file_year FROM current_lines
+"""
+
+LANDING_SUMMARY_SQL = f"""
+WITH {CURRENT_LINES_CTE},
+attempts AS (
+    SELECT file_name,
+           count(*) FILTER (WHERE http_status = 200) AS successful_landings,
+           count(*) FILTER (WHERE http_status <> 200) AS failed_attempts
+    FROM landed_files GROUP BY file_name
+),
+line_counts AS (SELECT landing_id, count(*) AS lines FROM current_lines GROUP BY landing_id)
+SELECT c.file_name, c.file_year, c.landing_id, c.landed_at,
+       a.successful_landings, a.failed_attempts, coalesce(n.lines, 0) AS lines
+FROM current_landing c
+JOIN attempts a USING (file_name)
+LEFT JOIN line_counts n USING (landing_id)
+"""
+
+MISSING_YEAR_FILES_SQL = """
+WITH span AS (
+    SELECT CAST(range AS INTEGER) AS year
+    FROM range(2015, (SELECT year(max(landed_at) AT TIME ZONE 'UTC') + 1 FROM landed_files))
+),
+tries AS (
+    SELECT file_name, count(*) AS attempts,
+           arg_max(http_status, landed_at) AS last_status,
+           count(*) FILTER (WHERE http_status = 200) AS successes
+    FROM landed_files GROUP BY file_name
+)
+SELECT s.year, coalesce(t.attempts, 0) AS attempts, CAST(t.last_status AS INTEGER) AS last_status
+FROM span s LEFT JOIN tries t ON t.file_name = 'IMP_' || s.year || '.csv'
+WHERE coalesce(t.successes, 0) = 0
+"""

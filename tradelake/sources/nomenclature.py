@@ -58,3 +58,22 @@ def nomenclature_key_check(ncm_codes: DataFrame) -> DataFrame:
         )
         .where(F.col("records") > 1)
     )
+
+
+# DuckDB SQL over the input tables: the product dimension as a CTE, and the
+# statements of the two nomenclature queries.
+DIMENSION_CTE = """
+dim AS (
+    SELECT codigo_ncm AS ncm_code, descricao_ncm AS ncm_description
+    FROM ncm_codes WHERE regexp_full_match(codigo_ncm, '[0-9]{8}')
+)"""
+
+NOMENCLATURE_DIM_SQL = f"WITH {DIMENSION_CTE} SELECT ncm_code, ncm_description FROM dim"
+
+NOMENCLATURE_KEY_CHECK_SQL = f"""
+WITH {DIMENSION_CTE}
+SELECT ncm_code, count(*) AS records,
+       count(DISTINCT ncm_description) AS distinct_descriptions,
+       bool_or(ncm_description IS NULL) AS has_null_description
+FROM dim GROUP BY ncm_code HAVING count(*) > 1
+"""
