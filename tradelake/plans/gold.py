@@ -45,14 +45,20 @@ def write_gold(rows: DataFrame, lake: Lake, years: list[int]) -> None:
     """Replace the gold partitions of ``years``, rows in ranking order.
 
     Gold rows are already aggregated (one per product and year), so
-    gathering each source year into one task to sort it is cheap.
+    gathering each source year into one task to sort it is cheap, and
+    keeping them cached between the emptiness check and the write avoids
+    aggregating silver twice.
     """
     ordered = (
         rows.select(*schemas.GOLD_COLUMNS)
         .repartition(PARTITION)
         .sortWithinPartitions(PARTITION, "year", "position")
+        .persist()
     )
-    write_year_partitions(ordered, lake.gold, schemas.GOLD, years)
+    try:
+        write_year_partitions(ordered, lake.gold, schemas.GOLD, years)
+    finally:
+        ordered.unpersist()
 
 
 def refresh_gold_for_runs(tables: TradeTables, lake: Lake, state: str = "SP") -> DataFrame:

@@ -90,9 +90,13 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> Da
     return df.select(*schema.fieldNames())
 
 
-def written_years(spark: SparkSession, path: str, schema: T.StructType, years: list[int]) -> set[int]:
-    """Which of ``years`` have a partition with rows (reads footers only)."""
-    df = read_partitioned(spark, path, schema).where(F.col(PARTITION).isin(years))
+def present_years(df: DataFrame) -> set[int]:
+    """Partition years that ``df`` has rows for.
+
+    Only the partition column is read, so Catalyst prunes the plan down to
+    the columns that decide whether a row exists; the result is one value
+    per year.
+    """
     return {r[PARTITION] for r in df.select(PARTITION).distinct().collect()}
 
 
@@ -108,6 +112,7 @@ def write_year_partitions(
     years = sorted(set(int(y) for y in years))
     if not years:
         return
+    empty_years = set(years) - present_years(df)
     (
         df.select(*schema.fieldNames())
         .write.mode("overwrite")
@@ -115,7 +120,6 @@ def write_year_partitions(
         .partitionBy(PARTITION)
         .parquet(path)
     )
-    empty_years = set(years) - written_years(spark, path, schema, years)
     if empty_years:
         inner = T.StructType([f for f in schema.fields if f.name != PARTITION])
         for year in sorted(empty_years):
