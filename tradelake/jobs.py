@@ -27,7 +27,7 @@ DEFAULT_CODE = "30043929"
 
 
 def _current(t: TradeTables) -> DataFrame:
-    return landings.current_lines(t.import_rows, t.landed_files)
+    return landings.current_lines(t.import_rows, t.landed_files, t.landing_log_is_small)
 
 
 def _dim(t: TradeTables) -> DataFrame:
@@ -35,7 +35,7 @@ def _dim(t: TradeTables) -> DataFrame:
 
 
 def _weighted(t: TradeTables) -> DataFrame:
-    return silver.weighted_lines(_current(t), _dim(t))
+    return silver.weighted_lines(_current(t), _dim(t), t.nomenclature_is_small)
 
 
 def _lake(spark: SparkSession, purpose: str) -> Lake:
@@ -55,20 +55,22 @@ def _latest_landed_year(t: TradeTables) -> int:
 def bronze_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current landed lines, typed, with the year named by their file."""
     t = load_tables(spark, tables_dir)
-    return landings.bronze_scan(t.import_rows, t.landed_files)
+    return landings.bronze_scan(t.import_rows, t.landed_files, t.landing_log_is_small)
 
 
 def bronze_preview(spark: SparkSession, tables_dir: str, year: int | None = None) -> DataFrame:
     """Five lines of a year's current landing (default: the latest year)."""
     t = load_tables(spark, tables_dir)
     year = _latest_landed_year(t) if year is None else year
-    return landings.bronze_preview(t.import_rows, t.landed_files, year)
+    return landings.bronze_preview(
+        t.import_rows, t.landed_files, year, small=t.landing_log_is_small
+    )
 
 
 def current_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current landing of each file, its landings, attempts and lines."""
     t = load_tables(spark, tables_dir)
-    return landings.landing_summary(t.import_rows, t.landed_files)
+    return landings.landing_summary(t.import_rows, t.landed_files, t.landing_log_is_small)
 
 
 def missing_year_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,7 +87,9 @@ def year_mismatch_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_bronze_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines repeated within one successful landing."""
     t = load_tables(spark, tables_dir)
-    lines = landings.lines_of(t.import_rows, landings.successful_landings(t.landed_files))
+    lines = landings.lines_of(
+        t.import_rows, landings.successful_landings(t.landed_files), small=t.landing_log_is_small
+    )
     return silver.duplicate_bronze_rows(lines)
 
 
@@ -102,13 +106,15 @@ def rejected_value_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def release_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines added or removed between the two latest landings of each file."""
     t = load_tables(spark, tables_dir)
-    return releases.release_diff(t.import_rows, t.landed_files)
+    return releases.release_diff(t.import_rows, t.landed_files, t.landing_log_is_small)
 
 
 def revision_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver rows and value per year and state, old landing against new."""
     t = load_tables(spark, tables_dir)
-    return releases.revision_impact(t.import_rows, t.landed_files, _dim(t))
+    return releases.revision_impact(
+        t.import_rows, t.landed_files, _dim(t), t.landing_log_is_small, t.nomenclature_is_small
+    )
 
 
 # --- nomenclature ---------------------------------------------------------
@@ -130,21 +136,21 @@ def nomenclature_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def silver_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver rows of all current landed files, computed, not written."""
     t = load_tables(spark, tables_dir)
-    return silver.silver_rows(_current(t), _dim(t))
+    return silver.silver_rows(_current(t), _dim(t), t.nomenclature_is_small)
 
 
 def silver_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file year: lines, rejects, silver rows and values of the load."""
     t = load_tables(spark, tables_dir)
     return silver.silver_reconciliation(
-        _current(t), _dim(t), landings.current_landings(t.landed_files)
+        _current(t), _dim(t), landings.current_landings(t.landed_files), t.nomenclature_is_small
     )
 
 
 def unmatched_code_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver product codes without a nomenclature record."""
     t = load_tables(spark, tables_dir)
-    return silver.unmatched_code_summary(_current(t), _dim(t))
+    return silver.unmatched_code_summary(_current(t), _dim(t), t.nomenclature_is_small)
 
 
 def partial_year_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -212,7 +218,7 @@ def state_race_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chart data for the yearly top ten states."""
     t = load_tables(spark, tables_dir)
     current = _current(t)
-    weighted = silver.weighted_lines(current, _dim(t))
+    weighted = silver.weighted_lines(current, _dim(t), t.nomenclature_is_small)
     return totals.state_race_frames(
         totals.state_totals(weighted), totals.state_colour_index(current), 10
     )
@@ -254,13 +260,17 @@ def year_span_caption(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def product_series_silver_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Series read back from a full gold rebuild against silver, per year."""
+    """Series read back from stored gold of every landed year against silver.
+
+    Gold is written for every landed year (the state refresh_years leaves
+    it in) straight from the current lines, then read back and summed.
+    """
     t = load_tables(spark, tables_dir)
     lake = _lake(spark, "series-check")
-    gold = gold_plans.refresh_years(t, lake)
-    from_silver = series.product_series(
-        silver.weighted_lines(_current(t), _dim(t)), DEFAULT_CODE, DEFAULT_STATE
-    )
+    years = landings.landed_years(t.landed_files)
+    gold_plans.write_gold(gold_plans.gold_from_lines(t, years, DEFAULT_STATE), lake, years)
+    gold = gold_plans.read_gold(lake, spark)
+    from_silver = series.product_series(_weighted(t), DEFAULT_CODE, DEFAULT_STATE)
     return series.product_series_silver_check(
         series.series_from_gold(gold, DEFAULT_CODE, DEFAULT_STATE), from_silver
     )

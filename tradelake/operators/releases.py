@@ -28,14 +28,16 @@ def latest_two_landings(landed_files: DataFrame) -> DataFrame:
     )
 
 
-def release_diff(import_rows: DataFrame, landed_files: DataFrame) -> DataFrame:
+def release_diff(
+    import_rows: DataFrame, landed_files: DataFrame, small: bool | None = None
+) -> DataFrame:
     """Lines whose count differs between the two latest landings of a file.
 
     Lines are compared as multisets over the thirteen record columns, NULLs
     equal. change is 'added' (more copies in new) or 'removed'; copies is the
     difference. A changed value shows as one removed and one added line.
     """
-    tagged = lines_of(import_rows, latest_two_landings(landed_files), "side")
+    tagged = lines_of(import_rows, latest_two_landings(landed_files), "side", small=small)
     is_new = F.col("side") == "new"
     counted = tagged.groupBy(*RECORD_COLUMNS, F.col("source_file").alias("file_name")).agg(
         F.count_if(is_new).alias("_new"), F.count_if(~is_new).alias("_old")
@@ -50,7 +52,11 @@ def release_diff(import_rows: DataFrame, landed_files: DataFrame) -> DataFrame:
 
 
 def revision_impact(
-    import_rows: DataFrame, landed_files: DataFrame, dim: DataFrame
+    import_rows: DataFrame,
+    landed_files: DataFrame,
+    dim: DataFrame,
+    small: bool | None = None,
+    small_dim: bool | None = None,
 ) -> DataFrame:
     """Silver rows and value per (file, year, state), old landing vs new.
 
@@ -58,8 +64,8 @@ def revision_impact(
     multiplicity). Groups present on either side are listed; a side without
     the group counts 0.
     """
-    tagged = lines_of(import_rows, latest_two_landings(landed_files), "side")
-    weighted = with_code_stats(kept_lines(tagged), dim)
+    tagged = lines_of(import_rows, latest_two_landings(landed_files), "side", small=small)
+    weighted = with_code_stats(kept_lines(tagged), dim, small_dim)
     is_new = F.col("side") == "new"
     rows = F.col("mult")
     usd = F.col("vl_fob") * F.col("mult")

@@ -34,14 +34,15 @@ def kept_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("vl_fob") > 0)
 
 
-def silver_rows(lines: DataFrame, dim: DataFrame) -> DataFrame:
+def silver_rows(lines: DataFrame, dim: DataFrame, small_dim: bool | None = None) -> DataFrame:
     """Silver rows of the given landed lines.
 
     ``dim`` is the product dimension (ncm_code, ncm_description). One row per
     kept line and matching record; NULL description when none matches.
+    ``small_dim`` is the broadcast decision for the dimension.
     """
     d = broadcast_if_bounded(
-        dim.select(F.col("ncm_code").alias("_code"), "ncm_description"), DIMENSION_ROWS
+        dim.select(F.col("ncm_code").alias("_code"), "ncm_description"), DIMENSION_ROWS, small_dim
     )
     kept = kept_lines(lines)
     joined = kept.join(d, kept["co_ncm"] == d["_code"], "left")
@@ -58,11 +59,11 @@ def silver_rows(lines: DataFrame, dim: DataFrame) -> DataFrame:
     )
 
 
-def with_code_stats(lines: DataFrame, dim: DataFrame) -> DataFrame:
+def with_code_stats(lines: DataFrame, dim: DataFrame, small_dim: bool | None = None) -> DataFrame:
     """Lines with ``mult`` (silver rows per line), ``matched`` and
     ``max_description`` of their code; the join is many-to-one."""
     stats = code_stats(dim).withColumnRenamed("ncm_code", "_code")
-    stats = broadcast_if_bounded(stats, DIMENSION_ROWS)
+    stats = broadcast_if_bounded(stats, DIMENSION_ROWS, small_dim)
     joined = lines.join(stats, lines["co_ncm"] == stats["_code"], "left")
     return joined.select(
         *lines.columns,
@@ -72,9 +73,9 @@ def with_code_stats(lines: DataFrame, dim: DataFrame) -> DataFrame:
     )
 
 
-def weighted_lines(lines: DataFrame, dim: DataFrame) -> DataFrame:
+def weighted_lines(lines: DataFrame, dim: DataFrame, small_dim: bool | None = None) -> DataFrame:
     """Kept lines carrying their silver multiplicity (see module docs)."""
-    return with_code_stats(kept_lines(lines), dim)
+    return with_code_stats(kept_lines(lines), dim, small_dim)
 
 
 def rejected_value_rows(lines: DataFrame) -> DataFrame:
@@ -93,14 +94,14 @@ def rejected_value_rows(lines: DataFrame) -> DataFrame:
 
 
 def silver_reconciliation(
-    lines: DataFrame, dim: DataFrame, current: DataFrame
+    lines: DataFrame, dim: DataFrame, current: DataFrame, small_dim: bool | None = None
 ) -> DataFrame:
     """Per file year: current, rejected and kept lines, silver rows and values.
 
     ``current`` is the current landing of each file (file_name, file_year);
     a file whose landing brought no lines still gets a row of zeros.
     """
-    tagged = with_code_stats(lines, dim).withColumn("_kept", is_kept())
+    tagged = with_code_stats(lines, dim, small_dim).withColumn("_kept", is_kept())
     kept = F.col("_kept")
     per_file = tagged.groupBy(F.col("source_file").alias("file_name")).agg(
         F.count(F.lit(1)).alias("current_lines"),
@@ -125,13 +126,15 @@ def silver_reconciliation(
     )
 
 
-def unmatched_code_summary(lines: DataFrame, dim: DataFrame) -> DataFrame:
+def unmatched_code_summary(
+    lines: DataFrame, dim: DataFrame, small_dim: bool | None = None
+) -> DataFrame:
     """Codes of silver rows that no eight-digit record matches.
 
     A NULL code and codes with spaces count as unmatched. ``years`` lists the
     distinct record years (co_ano) ascending.
     """
-    w = weighted_lines(lines, dim).where(~F.col("matched"))
+    w = weighted_lines(lines, dim, small_dim).where(~F.col("matched"))
     return w.groupBy(F.col("co_ncm").alias("ncm_code")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum("vl_fob").alias("value_usd"),

@@ -17,8 +17,18 @@ SMALL_LOOKUP_ROWS = 100_000
 DIMENSION_ROWS = 500_000
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int) -> DataFrame:
-    """``F.broadcast(df)`` when df has at most ``max_rows`` rows, else df."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when df has at most ``max_rows`` rows (reads at most one more)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int, small: bool | None = None) -> DataFrame:
+    """``F.broadcast(df)`` when df has at most ``max_rows`` rows, else df.
+
+    ``small`` is a decision already taken on a table that bounds df (for
+    example the row count of the landing log bounds every set of landings
+    derived from it); when it is None, df itself is counted.
+    """
+    if small is None:
+        small = has_at_most(df, max_rows)
+    return F.broadcast(df) if small else df

@@ -36,7 +36,7 @@ def read_gold(lake: Lake, spark, years: list[int] | None = None) -> DataFrame:
 def gold_from_lines(tables: TradeTables, years: list[int], state: str = "SP") -> DataFrame:
     """Gold rows of ``years`` computed straight from the current lines."""
     lines = current_lines_of_years(tables, years).where(F.col("sg_uf_ncm") == state)
-    weighted = weighted_lines(lines, nomenclature_dim(tables.ncm_codes))
+    weighted = weighted_lines(lines, nomenclature_dim(tables.ncm_codes), tables.nomenclature_is_small)
     totals = product_totals(weighted, GOLD_KEYS)
     return rank_by_total(totals, GOLD_KEYS, "ncm_code").withColumn("state", F.lit(state))
 

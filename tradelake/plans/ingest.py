@@ -54,22 +54,38 @@ def current_lines_of_years(tables: TradeTables, years: list[int]) -> DataFrame:
     """Current lines of the files of ``years``."""
     names = [file_name_for_year(y) for y in years]
     current = current_landings(tables.landed_files).where(F.col("file_name").isin(names))
-    return lines_of(tables.import_rows, current)
+    return lines_of(tables.import_rows, current, small=tables.landing_log_is_small)
 
 
-def report_duplicate_codes(tables: TradeTables) -> int:
+def report_duplicate_codes(tables: TradeTables) -> list[str]:
     """Log eight-digit codes held by several nomenclature records.
 
     Such codes multiply the silver rows of their import lines; the load
-    keeps plain join semantics, so they are reported, not merged.
+    keeps plain join semantics, so they are reported, not merged. Returns
+    up to ten of them.
     """
-    dup = nomenclature_key_check(tables.ncm_codes).cache()
-    n = dup.count()
-    if n:
-        sample = [r["ncm_code"] for r in dup.orderBy("ncm_code").limit(10).collect()]
-        log.warning("%d product codes have several nomenclature records, e.g. %s", n, sample)
-    dup.unpersist()
-    return n
+    sample = [
+        r["ncm_code"]
+        for r in nomenclature_key_check(tables.ncm_codes).orderBy("ncm_code").limit(10).collect()
+    ]
+    if sample:
+        log.warning("product codes with several nomenclature records, e.g. %s", sample)
+    return sample
+
+
+def year_presence(lines: DataFrame) -> tuple[set[int], set[int]]:
+    """File years that have kept lines, and file years that have rejected ones.
+
+    One aggregation over three columns of the lines, one row per year; it
+    tells the writes which requested years end empty.
+    """
+    kept = F.coalesce(F.col("vl_fob") > 0, F.lit(False))
+    rows = (
+        lines.groupBy(file_year("source_file").alias("year"))
+        .agg(F.max(kept).alias("any_kept"), F.max(~kept).alias("any_rejected"))
+        .collect()
+    )
+    return {r["year"] for r in rows if r["any_kept"]}, {r["year"] for r in rows if r["any_rejected"]}
 
 
 def read_silver(lake: Lake, spark, years: list[int] | None = None) -> DataFrame:
@@ -77,20 +93,31 @@ def read_silver(lake: Lake, spark, years: list[int] | None = None) -> DataFrame:
     return df if years is None else df.where(F.col(PARTITION).isin(years))
 
 
-def ingest_years(tables: TradeTables, lake: Lake, years: list[int] | None = None) -> DataFrame:
+def ingest_years(
+    tables: TradeTables, lake: Lake, years: list[int] | None = None, checked: bool = False
+) -> DataFrame:
     """Load the current landings of ``years`` into silver; return their rows.
 
     ``years`` defaults to every year with a successful landing. A requested
-    year without one fails the load before anything is written.
+    year without one fails the load before anything is written. The rejected
+    lines are written beside silver, in the quarantine table. ``checked``
+    skips the landing check and the nomenclature report when the caller has
+    done both (as the catch-up loop does once for all its runs).
     """
-    years = landed_years(tables.landed_files) if years is None else sorted(set(years))
-    require_landed_years(tables.landed_files, years)
-    report_duplicate_codes(tables)
+    if years is None:
+        years = landed_years(tables.landed_files)
+    else:
+        years = sorted(set(years))
+        if not checked:
+            require_landed_years(tables.landed_files, years)
+    if not checked:
+        report_duplicate_codes(tables)
     lines = current_lines_of_years(tables, years)
-    rows = silver_rows(lines, nomenclature_dim(tables.ncm_codes))
-    write_year_partitions(rows, lake.silver, schemas.SILVER, years)
+    with_kept, with_rejected = year_presence(lines)
+    rows = silver_rows(lines, nomenclature_dim(tables.ncm_codes), tables.nomenclature_is_small)
+    write_year_partitions(rows, lake.silver, schemas.SILVER, years, with_kept)
     rejected = rejected_value_rows(lines).withColumn(PARTITION, file_year("source_file"))
-    write_year_partitions(rejected, lake.quarantine, QUARANTINE, years)
+    write_year_partitions(rejected, lake.quarantine, QUARANTINE, years, with_rejected)
     return read_silver(lake, tables.spark, years)
 
 
@@ -117,14 +144,15 @@ def catchup_backfill(
     A year without a successful landing raises at that year; the years before
     it stay written, and calling again with ``start_year`` resumes there.
     """
-    landed = landed_years(tables.landed_files)
+    landed = set(landed_years(tables.landed_files))
     if last_year is None:
         last_year = max(landed) if landed else first_year - 1
+    report_duplicate_codes(tables)
     for year in range(start_year or first_year, last_year + 1):
         if year not in landed:
             raise ValueError(f"no successful landing for {file_name_for_year(year)}")
         log.info("catch-up run for %s", year)
-        ingest_years(tables, lake, [year])
+        ingest_years(tables, lake, [year], checked=True)
     return read_silver(lake, tables.spark)
 
 
@@ -146,9 +174,12 @@ def ingest_year_and_trigger(tables: TradeTables, lake: Lake, run_year: int) -> D
     The preview is informational. The request is emitted only after the
     silver write succeeded; a failed load raises before it.
     """
-    preview = bronze_preview(tables.import_rows, tables.landed_files, run_year)
+    preview = bronze_preview(
+        tables.import_rows, tables.landed_files, run_year, small=tables.landing_log_is_small
+    )
     for row in preview.collect():
         log.info("preview: %s", row.asDict())
-    rows = ingest_years(tables, lake, [run_year])
+    report_duplicate_codes(tables)
+    rows = ingest_years(tables, lake, [run_year], checked=True)
     emit_recompute_request(tables, lake, run_year)
     return rows

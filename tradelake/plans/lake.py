@@ -101,18 +101,24 @@ def present_years(df: DataFrame) -> set[int]:
 
 
 def write_year_partitions(
-    df: DataFrame, path: str, schema: T.StructType, years: list[int]
+    df: DataFrame,
+    path: str,
+    schema: T.StructType,
+    years: list[int],
+    present: set[int] | None = None,
 ) -> None:
     """Replace the ``years`` partitions of a table with the rows of ``df``.
 
     ``df`` must only hold rows of those years. Other partitions are not
     touched; a requested year without rows ends as an empty partition.
+    ``present`` are the years df has rows for, when the caller knows them
+    from a cheaper source; otherwise they are read from df.
     """
     spark = df.sparkSession
     years = sorted(set(int(y) for y in years))
     if not years:
         return
-    empty_years = set(years) - present_years(df)
+    empty_years = set(years) - (present_years(df) if present is None else set(present))
     (
         df.select(*schema.fieldNames())
         .write.mode("overwrite")

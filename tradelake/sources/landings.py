@@ -47,18 +47,21 @@ def current_landings(landed_files: DataFrame) -> DataFrame:
     return ranked_landings(landed_files).where(F.col("recency") == 1).drop("recency")
 
 
-def lines_of(import_rows: DataFrame, landings: DataFrame, *extra: str) -> DataFrame:
+def lines_of(
+    import_rows: DataFrame, landings: DataFrame, *extra: str, small: bool | None = None
+) -> DataFrame:
     """Lines of the given landings, with ``extra`` columns of ``landings``.
 
     ``landings`` needs landing_id and file_name; a line belongs to a landing
-    when both its landing_id and its source_file agree.
+    when both its landing_id and its source_file agree. ``small`` is the
+    broadcast decision for ``landings`` (counted here when None).
     """
     keys = landings.select(
         F.col("landing_id").alias("_landing_id"),
         F.col("file_name").alias("_file_name"),
         *extra,
     )
-    keys = broadcast_if_bounded(keys, SMALL_LOOKUP_ROWS)
+    keys = broadcast_if_bounded(keys, SMALL_LOOKUP_ROWS, small)
     cond = (import_rows["landing_id"] == keys["_landing_id"]) & (
         import_rows["source_file"] == keys["_file_name"]
     )
@@ -67,14 +70,18 @@ def lines_of(import_rows: DataFrame, landings: DataFrame, *extra: str) -> DataFr
     return import_rows.join(keys, cond, "inner").drop("_landing_id", "_file_name")
 
 
-def current_lines(import_rows: DataFrame, landed_files: DataFrame) -> DataFrame:
+def current_lines(
+    import_rows: DataFrame, landed_files: DataFrame, small: bool | None = None
+) -> DataFrame:
     """Every line of the current landing of every file, repeats kept."""
-    return lines_of(import_rows, current_landings(landed_files))
+    return lines_of(import_rows, current_landings(landed_files), small=small)
 
 
-def bronze_scan(import_rows: DataFrame, landed_files: DataFrame) -> DataFrame:
+def bronze_scan(
+    import_rows: DataFrame, landed_files: DataFrame, small: bool | None = None
+) -> DataFrame:
     """Current lines with typed columns and ``file_year`` from the file name."""
-    return current_lines(import_rows, landed_files).select(
+    return current_lines(import_rows, landed_files, small).select(
         *IMPORT_ROWS.fieldNames(), file_year("source_file").alias("file_year")
     )
 
@@ -110,7 +117,11 @@ def landed_years(landed_files: DataFrame) -> list[int]:
 
 
 def bronze_preview(
-    import_rows: DataFrame, landed_files: DataFrame, year: int, n: int = 5
+    import_rows: DataFrame,
+    landed_files: DataFrame,
+    year: int,
+    n: int = 5,
+    small: bool | None = None,
 ) -> DataFrame:
     """A quick look at ``n`` lines of the current landing of one year's file.
 
@@ -121,12 +132,14 @@ def bronze_preview(
     require_landed_years(landed_files, [year])
     name = file_name_for_year(year)
     current = current_landings(landed_files).where(F.col("file_name") == name)
-    preview = lines_of(import_rows, current).select(*IMPORT_ROWS.fieldNames()).limit(n)
+    preview = lines_of(import_rows, current, small=small).select(*IMPORT_ROWS.fieldNames()).limit(n)
     log.info("preview of %s; columns: %s", name, preview.columns)
     return preview
 
 
-def landing_summary(import_rows: DataFrame, landed_files: DataFrame) -> DataFrame:
+def landing_summary(
+    import_rows: DataFrame, landed_files: DataFrame, small: bool | None = None
+) -> DataFrame:
     """Per file with a successful landing: the current landing, how many
     successful landings and failed attempts it had, and its line count."""
     attempts = landed_files.groupBy("file_name").agg(
@@ -135,7 +148,7 @@ def landing_summary(import_rows: DataFrame, landed_files: DataFrame) -> DataFram
     )
     current = current_landings(landed_files)
     counts = (
-        lines_of(import_rows, current)
+        lines_of(import_rows, current, small=small)
         .groupBy("landing_id")
         .agg(F.count(F.lit(1)).alias("lines"))
     )

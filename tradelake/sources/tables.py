@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradelake import schemas
+from tradelake.operators.sizing import DIMENSION_ROWS, SMALL_LOOKUP_ROWS, has_at_most
 
 
 def table_path(folder: str, name: str) -> str:
@@ -65,6 +66,22 @@ class TradeTables:
     def roster_payloads(self) -> DataFrame:
         return read_table(self.spark, self.folder, "roster_payloads", schemas.ROSTER_PAYLOADS)
 
+    @cached_property
+    def landing_log_is_small(self) -> bool:
+        """Whether sets of landings may be broadcast.
+
+        Every set of landings (current, latest two, successful) has at most
+        as many rows as the landing log, so one count of the log decides for
+        all of them.
+        """
+        return has_at_most(self.landed_files, SMALL_LOOKUP_ROWS)
+
+    @cached_property
+    def nomenclature_is_small(self) -> bool:
+        """Whether the product dimension and its per-code statistics may be
+        broadcast; both have at most as many rows as the snapshot."""
+        return has_at_most(self.ncm_codes, DIMENSION_ROWS)
+
 
 def stream_source(folder: str, name: str) -> str:
     """Path to follow a stored table as a file stream.

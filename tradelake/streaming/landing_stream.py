@@ -105,7 +105,8 @@ class LandingApplier:
                 [(name, lid) for name, lid, _ in chosen], "file_name string, landing_id bigint"
             ).withColumn("file_year", file_year("file_name"))
             years = sorted({y["file_year"] for y in landings.select("file_year").collect() if y["file_year"] is not None})
-            lines = lines_of(self.tables.import_rows, landings)
+            # one row per applied landing: a handful, always broadcast
+            lines = lines_of(self.tables.import_rows, landings, small=True)
             log.info("batch %s applies %d landings for years %s", batch_id, len(chosen), years)
             self.write(lines, years)
         record = spark.createDataFrame(
@@ -141,7 +142,8 @@ def landing_stream_silver(
     dim = nomenclature_dim(tables.ncm_codes)
 
     def write(lines: DataFrame, years: list[int]) -> None:
-        write_year_partitions(silver_rows(lines, dim), lake.silver, schemas.SILVER, years)
+        rows = silver_rows(lines, dim, tables.nomenclature_is_small)
+        write_year_partitions(rows, lake.silver, schemas.SILVER, years)
 
     handler = LandingApplier(tables, lake, "silver_landings", write)
     events = landing_events(tables.spark, source or stream_source(tables.folder, "landed_files"), files_per_batch)
@@ -166,7 +168,7 @@ def state_totals_stream(
     path = contributions_path(lake)
 
     def write(lines: DataFrame, years: list[int]) -> None:
-        w = weighted_lines(lines, dim)
+        w = weighted_lines(lines, dim, tables.nomenclature_is_small)
         sums = w.groupBy(
             file_year("source_file").alias(PARTITION),
             F.col("co_ano").alias("year"),
