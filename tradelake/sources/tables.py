@@ -24,7 +24,14 @@ def table_path(folder: str, name: str) -> str:
 
 
 def select_typed(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Pick the schema's columns by name, cast to the schema's types."""
+    """Pick the schema's columns by name, cast to the schema's types.
+
+    A table already stored with exactly these columns and types is returned
+    as it is; a missing column fails here, at analysis time.
+    """
+    stored = [(f.name, f.dataType) for f in df.schema.fields]
+    if stored == [(f.name, f.dataType) for f in schema.fields]:
+        return df
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 

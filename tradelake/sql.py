@@ -2,8 +2,8 @@
 
 Each statement runs over the input tables registered as views under their
 own names. The constants live beside the code of their query; this module
-only gathers them by query name. Queries whose result is not fixed (a
-preview, an estimate) have no statement.
+only gathers them by query name. The preview (which lines is not fixed)
+and the distinct-code estimate (approximate by design) have no statement.
 """
 
 from __future__ import annotations
@@ -67,6 +67,9 @@ FROM g FULL JOIN s ON g.year = s.year
         "partial_year_flags": silver.PARTIAL_YEAR_FLAGS_SQL,
         "roster_payload_parse": roster.ROSTER_PAYLOAD_PARSE_SQL,
         "roster_count_mismatch": roster.ROSTER_COUNT_MISMATCH_SQL,
+        "current_roster": roster.CURRENT_ROSTER_SQL,
+        "craft_headcount": roster.CRAFT_HEADCOUNT_SQL,
+        "roster_changes": roster.ROSTER_CHANGES_SQL,
         "landing_stream_silver": silver_all_years,
         "run_trigger_stream": gold_for_requests,
         "roster_stream_messages": roster.ROSTER_MESSAGES_SQL,
