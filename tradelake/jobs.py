@@ -224,6 +224,21 @@ def state_race_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def monthly_state_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Import value per year, month and state, in millions."""
+    return totals.monthly_state_totals(_weighted(load_tables(spark, tables_dir)))
+
+
+def product_state_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each state's share of product 30043929's yearly import value."""
+    return totals.product_state_share(_weighted(load_tables(spark, tables_dir)), DEFAULT_CODE)
+
+
+def year_to_date_state_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest (possibly partial) year against the same months a year earlier."""
+    return totals.year_to_date_state_growth(_weighted(load_tables(spark, tables_dir)))
+
+
 def approx_distinct_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct products per year and state."""
     return totals.approx_distinct_codes(_current(load_tables(spark, tables_dir)))

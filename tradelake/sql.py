@@ -80,4 +80,7 @@ FROM g FULL JOIN s ON g.year = s.year
         "missing_year_files": landings.MISSING_YEAR_FILES_SQL,
         "nomenclature_dim": nomenclature.NOMENCLATURE_DIM_SQL,
         "nomenclature_key_check": nomenclature.NOMENCLATURE_KEY_CHECK_SQL,
+        "monthly_state_totals": totals.MONTHLY_STATE_TOTALS_SQL,
+        "product_state_share": totals.PRODUCT_STATE_SHARE_SQL,
+        "year_to_date_state_growth": totals.YEAR_TO_DATE_STATE_GROWTH_SQL,
     }
