@@ -126,3 +126,20 @@ def test_missing_required_column_fails(spark, tmp_path):
     path.write_bytes(b'"CO_ANO";"CO_MES";"CO_NCM"\n"2030";"01";"30043929"\n')
     with pytest.raises(ValueError, match="required"):
         read_landed_csv(spark, [str(path)])
+
+
+def test_saved_roster_documents_read_as_payloads(spark, tmp_path):
+    from tradelake.operators.roster import roster_messages
+    from tradelake.sources.payloads import read_payload_documents
+
+    # Made-up saved fetches: one good, one pretty-printed, one truncated.
+    (tmp_path / "a.json").write_text('{"number": 1, "people": [{"craft": "C", "name": "N"}]}')
+    (tmp_path / "b.json").write_text('{\n  "number": 0,\n  "people": []\n}\n')
+    (tmp_path / "c.json").write_text('{"number": 2, "people": [')
+    (tmp_path / "notes.txt").write_text("not a fetch")
+    payloads = read_payload_documents(spark, str(tmp_path))
+    assert payloads.count() == 3
+    messages = roster_messages(payloads)
+    got = sorted((r.used_default, r.message) for r in messages.collect())
+    assert (False, "N is currently in space flying on the C! Hello! :)") in got
+    assert sum(1 for d, _ in got if d) == 12
