@@ -44,7 +44,7 @@ from tradelake.sources.landings import (
     lines_of,
     require_landed_years,
 )
-from tradelake.sources.nomenclature import nomenclature_dim, nomenclature_key_check
+from tradelake.sources.nomenclature import nomenclature_dim
 from tradelake.sources.tables import TradeTables
 
 log = logging.getLogger(__name__)
@@ -64,10 +64,10 @@ def report_duplicate_codes(tables: TradeTables) -> list[str]:
     keeps plain join semantics, so they are reported, not merged. Returns
     up to ten of them.
     """
-    sample = [
-        r["ncm_code"]
-        for r in nomenclature_key_check(tables.ncm_codes).orderBy("ncm_code").limit(10).collect()
-    ]
+    repeated = (
+        nomenclature_dim(tables.ncm_codes).groupBy("ncm_code").count().where(F.col("count") > 1)
+    )
+    sample = [r["ncm_code"] for r in repeated.orderBy("ncm_code").limit(10).collect()]
     if sample:
         log.warning("product codes with several nomenclature records, e.g. %s", sample)
     return sample

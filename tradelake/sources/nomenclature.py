@@ -53,7 +53,8 @@ def nomenclature_key_check(ncm_codes: DataFrame) -> DataFrame:
         .groupBy("ncm_code")
         .agg(
             F.count(F.lit(1)).alias("records"),
-            F.count_distinct("ncm_description").alias("distinct_descriptions"),
+            # a code's records are few, so its set of descriptions is small
+            F.size(F.collect_set("ncm_description")).cast("bigint").alias("distinct_descriptions"),
             F.max(F.col("ncm_description").isNull()).alias("has_null_description"),
         )
         .where(F.col("records") > 1)
