@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from tradelake import schemas
 
@@ -82,8 +83,8 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> Da
     """
     try:
         df = spark.read.schema(schema).parquet(path)
-    except Exception as err:  # missing folder: nothing written yet
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], schema)
     return df.select(*schema.fieldNames())
