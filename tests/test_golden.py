@@ -143,3 +143,48 @@ def test_saved_roster_documents_read_as_payloads(spark, tmp_path):
     got = sorted((r.used_default, r.message) for r in messages.collect())
     assert (False, "N is currently in space flying on the C! Hello! :)") in got
     assert sum(1 for d, _ in got if d) == 12
+
+
+def test_files_with_reordered_headers(spark, tmp_path):
+    from tradelake.sources.csv_files import read_landed_csv_each
+
+    (tmp_path / "IMP_2024.csv").write_bytes(IMP_2024.encode("iso-8859-1"))
+    reordered = '"VL_FOB";"SG_UF_NCM";"CO_PAIS";"CO_NCM";"CO_MES";"CO_ANO"\n5;"SP";"249";"01012100";"02";"2023"\n'
+    (tmp_path / "IMP_2023.csv").write_bytes(reordered.encode("iso-8859-1"))
+    paths = [str(tmp_path / "IMP_2024.csv"), str(tmp_path / "IMP_2023.csv")]
+    with pytest.raises(Exception):
+        read_landed_csv(spark, paths).collect()
+    rows = read_landed_csv_each(spark, paths).where("file_year = 2023").collect()
+    assert [(r.co_ano, r.co_mes, r.co_ncm, r.co_pais, r.sg_uf_ncm, r.vl_fob) for r in rows] == [
+        (2023, 2, "01012100", "249", "SP", 5)
+    ]
+
+
+def test_fractional_value_fails_the_read(spark, tmp_path):
+    text = '"CO_ANO";"CO_MES";"CO_NCM";"CO_PAIS";"SG_UF_NCM";"VL_FOB"\n"2024";"01";"30043929";"249";"SP";12.5\n'
+    (tmp_path / "IMP_2024.csv").write_bytes(text.encode("iso-8859-1"))
+    with pytest.raises(Exception):
+        read_landed_csv(spark, [str(tmp_path / "IMP_2024.csv")]).collect()
+
+
+def test_growth_is_null_after_a_gap_and_after_zero(spark):
+    s = spark.createDataFrame(
+        [(2019, 10.0), (2020, 0.0), (2021, 5.0), (2023, 8.0), (2024, 12.0)],
+        "year int, total_usd_millions double",
+    )
+    got = {r.year: r.growth_pct for r in series.with_growth(s).collect()}
+    assert got == {2019: None, 2020: -100.0, 2021: None, 2023: None, 2024: 50.0}
+
+
+def test_tie_at_tenth_place_keeps_ten_rows(spark):
+    states = [f"S{i:02d}" for i in range(12)]
+    df = spark.createDataFrame(
+        [(2024, s, 1.0 if i >= 8 else 5.0 - i * 0.1) for i, s in enumerate(states)],
+        "year int, state string, total_usd double",
+    )
+    ranked = ranking.rank_by_total(df, ["year"], "state")
+    top = totals.top_states(ranked, 10).collect()
+    assert len(top) == 10
+    assert sorted(r.state for r in top if r.total_usd == 1.0) == ["S08", "S09"]
+    order = [r.position for r in totals.bar_order(totals.top_states(ranked, 10)).collect()]
+    assert order == list(range(10, 0, -1))

@@ -75,6 +75,19 @@ def read_landed_csv(
     )
 
 
+def read_landed_csv_each(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Read yearly files one by one and union them by column name.
+
+    For files whose headers list the columns in different orders, which a
+    single read rejects; each file is still read by header name.
+    """
+    frames = [read_landed_csv(spark, [p]) for p in paths]
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame, allowMissingColumns=True)
+    return out
+
+
 def landed_csv_paths(folder: str, years: list[int]) -> list[str]:
     """Paths of the yearly files of ``years`` inside a landing folder."""
     return [f"{folder.rstrip('/')}/{file_name_for_year(y)}" for y in years]
