@@ -17,7 +17,8 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
@@ -90,42 +91,32 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> Da
     return df.select(*schema.fieldNames())
 
 
-def present_years(df: DataFrame) -> set[int]:
-    """Partition years that ``df`` has rows for.
-
-    Only the partition column is read, so Catalyst prunes the plan down to
-    the columns that decide whether a row exists; the result is one value
-    per year.
-    """
-    return {r[PARTITION] for r in df.select(PARTITION).distinct().collect()}
-
-
 def write_year_partitions(
-    df: DataFrame,
-    path: str,
-    schema: T.StructType,
-    years: list[int],
-    present: set[int] | None = None,
+    df: DataFrame, path: str, schema: T.StructType, years: list[int]
 ) -> None:
     """Replace the ``years`` partitions of a table with the rows of ``df``.
 
     ``df`` must only hold rows of those years. Other partitions are not
     touched; a requested year without rows ends as an empty partition.
-    ``present`` are the years df has rows for, when the caller knows them
-    from a cheaper source; otherwise they are read from df.
+
+    The years that received rows are observed during the write itself (a
+    set of at most one value per year, so a retried task cannot distort
+    it); no second pass over the data is needed to find the empty ones.
     """
     spark = df.sparkSession
     years = sorted(set(int(y) for y in years))
     if not years:
         return
-    empty_years = set(years) - (present_years(df) if present is None else set(present))
+    written = Observation("written_years")
     (
         df.select(*schema.fieldNames())
+        .observe(written, F.collect_set(PARTITION).alias("years"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION)
         .parquet(path)
     )
+    empty_years = set(years) - set(written.get["years"])
     if empty_years:
         inner = T.StructType([f for f in schema.fields if f.name != PARTITION])
         for year in sorted(empty_years):
