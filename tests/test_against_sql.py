@@ -5,11 +5,11 @@ from __future__ import annotations
 
 import pytest
 
-from oracle import diff
+from sql_compare import diff
 from tradelake import jobs
-from tradelake.sql import oracle_queries
+from tradelake.sql import result_sql_by_query
 
-SQL = oracle_queries()
+SQL = result_sql_by_query()
 # Queries that write a lake before answering; they are checked at sf0.01.
 WRITING = {
     "ingest_year_and_trigger",

@@ -12,7 +12,7 @@ from tradelake.operators import ranking, releases, roster, runs, series, silver,
 from tradelake.sources import landings, nomenclature
 
 
-def oracle_queries() -> dict[str, str]:
+def result_sql_by_query() -> dict[str, str]:
     silver_all_years = silver.SILVER_ROWS_SQL
     latest_year_silver = (
         f"WITH {silver.SILVER_CTES} SELECT * FROM silver "
