@@ -9,9 +9,10 @@ attempts and landings older than the applied one change nothing.
 Exactly-once effect after a stop comes from two things. The stream's
 checkpoint replays an unfinished batch; replacing a partition with the same
 landing again gives the same partition. The record of applied landings is
-stored per batch (``batch_id=N`` partitions, each rewritten whole by its
-own batch), and batch N only reads the records of earlier batches, so a
-replay decides exactly as the first attempt did.
+stored per batch that applied something (``batch_id=N`` partitions, each
+rewritten whole by its own batch), and batch N only reads the records of
+earlier batches, so a replay decides exactly as the first attempt did. The
+record grows by one small partition per applied landing.
 """
 
 from __future__ import annotations
@@ -109,6 +110,9 @@ class LandingApplier:
             lines = lines_of(self.tables.import_rows, landings, small=True)
             log.info("batch %s applies %d landings for years %s", batch_id, len(chosen), years)
             self.write(lines, years)
+        if not chosen:
+            # nothing applied: a replay of this batch decides the same way
+            return
         record = spark.createDataFrame(
             [(batch_id, name, lid, at) for name, lid, at in chosen], APPLIED
         )
