@@ -91,6 +91,15 @@ def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> Da
     return df.select(*schema.fieldNames())
 
 
+def ensure_table(spark: SparkSession, path: str, schema: T.StructType, partition: str) -> None:
+    """Create an empty partitioned table at ``path`` unless one is there.
+
+    Appending an empty frame writes no rows and no data files; it only makes
+    sure the folder exists, so later reads of the table never fail.
+    """
+    spark.createDataFrame([], schema).write.mode("append").partitionBy(partition).parquet(path)
+
+
 def write_year_partitions(
     df: DataFrame, path: str, schema: T.StructType, years: list[int]
 ) -> None:

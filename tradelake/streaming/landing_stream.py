@@ -27,7 +27,13 @@ from pyspark.sql import types as T
 from tradelake import schemas
 from tradelake.functions.codes import file_year
 from tradelake.operators.silver import silver_rows, weighted_lines
-from tradelake.plans.lake import PARTITION, Lake, read_partitioned, write_year_partitions
+from tradelake.plans.lake import (
+    PARTITION,
+    Lake,
+    ensure_table,
+    read_partitioned,
+    write_year_partitions,
+)
 from tradelake.sources.landings import SUCCESS, lines_of
 from tradelake.sources.nomenclature import nomenclature_dim
 from tradelake.sources.tables import TradeTables, stream_source
@@ -75,6 +81,7 @@ class LandingApplier:
         self.tables = tables
         self.state_path = lake.state(name)
         self.write = write
+        ensure_table(tables.spark, self.state_path, APPLIED, "batch_id")
 
     def _applied_before(self, spark: SparkSession, batch_id: int) -> dict[str, tuple]:
         # One row per file at most: the landing log is small.
@@ -149,6 +156,7 @@ def landing_stream_silver(
         rows = silver_rows(lines, dim, tables.nomenclature_is_small)
         write_year_partitions(rows, lake.silver, schemas.SILVER, years)
 
+    ensure_table(tables.spark, lake.silver, schemas.SILVER, PARTITION)
     handler = LandingApplier(tables, lake, "silver_landings", write)
     events = landing_events(tables.spark, source or stream_source(tables.folder, "landed_files"), files_per_batch)
     _run(events, handler, lake.stream_checkpoint("silver_landings"))
@@ -183,6 +191,7 @@ def state_totals_stream(
         )
         write_year_partitions(sums, path, CONTRIBUTIONS, years)
 
+    ensure_table(tables.spark, path, CONTRIBUTIONS, PARTITION)
     handler = LandingApplier(tables, lake, "totals_landings", write)
     events = landing_events(tables.spark, source or stream_source(tables.folder, "landed_files"), files_per_batch)
     _run(events, handler, lake.stream_checkpoint("totals_landings"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tradelake import schemas
 from tradelake.operators.runs import run_year_resolution
 from tradelake.plans.gold import gold_from_lines, read_gold, write_gold
-from tradelake.plans.lake import Lake
+from tradelake.plans.lake import PARTITION, Lake, ensure_table
 from tradelake.sources.tables import TradeTables, stream_source
 
 log = logging.getLogger(__name__)
@@ -62,6 +62,7 @@ def run_trigger_stream(
             log.info("batch %s rebuilds gold for %s", batch_id, years)
             write_gold(gold_from_lines(tables, years, state), lake, years)
 
+    ensure_table(tables.spark, lake.gold, schemas.GOLD, PARTITION)
     events = request_events(
         tables.spark, source or stream_source(tables.folder, "run_requests"), files_per_batch
     )
