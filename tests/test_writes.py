@@ -197,3 +197,10 @@ def test_yearly_run_emits_request_after_write(spark, workdir, before_revision):
     with pytest.raises(ValueError):
         ingest.ingest_year_and_trigger(before_revision, lake, 2022)
     assert spark.read.parquet(lake.requests).count() == 1
+
+
+def test_strict_load_rejects_repeated_codes(spark, workdir, before_revision):
+    lake = Lake(f"{workdir}/lake")
+    with pytest.raises(ValueError, match="27101921"):
+        ingest.ingest_years(before_revision, lake, [2019], reject_duplicate_codes=True)
+    assert _silver(lake, spark) == []

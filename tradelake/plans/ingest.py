@@ -79,7 +79,11 @@ def read_silver(lake: Lake, spark, years: list[int] | None = None) -> DataFrame:
 
 
 def ingest_years(
-    tables: TradeTables, lake: Lake, years: list[int] | None = None, checked: bool = False
+    tables: TradeTables,
+    lake: Lake,
+    years: list[int] | None = None,
+    checked: bool = False,
+    reject_duplicate_codes: bool = False,
 ) -> DataFrame:
     """Load the current landings of ``years`` into silver; return their rows.
 
@@ -88,6 +92,8 @@ def ingest_years(
     lines are written beside silver, in the quarantine table. ``checked``
     skips the landing check and the nomenclature report when the caller has
     done both (as the catch-up loop does once for all its runs).
+    ``reject_duplicate_codes`` turns the report of product codes with several
+    nomenclature records into a failure, before anything is written.
     """
     if years is None:
         years = landed_years(tables.landed_files)
@@ -95,8 +101,10 @@ def ingest_years(
         years = sorted(set(years))
         if not checked:
             require_landed_years(tables.landed_files, years)
-    if not checked:
-        report_duplicate_codes(tables)
+    if not checked or reject_duplicate_codes:
+        repeated = report_duplicate_codes(tables)
+        if repeated and reject_duplicate_codes:
+            raise ValueError(f"nomenclature repeats product codes, e.g. {repeated}")
     lines = current_lines_of_years(tables, years)
     rows = silver_rows(lines, nomenclature_dim(tables.ncm_codes), tables.nomenclature_is_small)
     write_year_partitions(rows, lake.silver, schemas.SILVER, years)
