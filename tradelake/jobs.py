@@ -239,6 +239,16 @@ def year_to_date_state_growth(spark: SparkSession, tables_dir: str) -> DataFrame
     return totals.year_to_date_state_growth(_weighted(load_tables(spark, tables_dir)))
 
 
+def origin_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per year and product: origin countries and their Herfindahl index."""
+    return totals.origin_concentration(_weighted(load_tables(spark, tables_dir)))
+
+
+def unit_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """FOB dollars per net kilogram per year and product."""
+    return silver.unit_values(_current(load_tables(spark, tables_dir)))
+
+
 def approx_distinct_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct products per year and state."""
     return totals.approx_distinct_codes(_current(load_tables(spark, tables_dir)))

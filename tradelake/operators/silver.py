@@ -282,3 +282,32 @@ SELECT year,
        count(DISTINCT month) FILTER (WHERE month BETWEEN 1 AND 12) < 12 AS partial
 FROM silver GROUP BY year
 """
+
+
+def unit_values(lines: DataFrame) -> DataFrame:
+    """FOB dollars per net kilogram, per record year and product code.
+
+    Uses the landed lines themselves (one per line, not per nomenclature
+    record, since a ratio does not change with the multiplicity) that have a
+    positive value and a positive weight.
+    """
+    priced = lines.where((F.col("vl_fob") > 0) & (F.col("kg_liquido") > 0))
+    return (
+        priced.groupBy(F.col("co_ano").alias("year"), F.col("co_ncm").alias("ncm_code"))
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.sum("vl_fob").alias("value_usd"),
+            F.sum("kg_liquido").alias("kg"),
+        )
+        .withColumn("usd_per_kg", F.col("value_usd") / F.col("kg"))
+    )
+
+
+UNIT_VALUES_SQL = f"""
+WITH {CURRENT_LINES_CTE}
+SELECT co_ano AS year, co_ncm AS ncm_code, count(*) AS lines,
+       CAST(sum(vl_fob) AS BIGINT) AS value_usd, CAST(sum(kg_liquido) AS BIGINT) AS kg,
+       CAST(sum(vl_fob) AS DOUBLE) / CAST(sum(kg_liquido) AS DOUBLE) AS usd_per_kg
+FROM current_lines WHERE vl_fob > 0 AND kg_liquido > 0
+GROUP BY co_ano, co_ncm
+"""

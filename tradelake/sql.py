@@ -83,4 +83,6 @@ FROM g FULL JOIN s ON g.year = s.year
         "monthly_state_totals": totals.MONTHLY_STATE_TOTALS_SQL,
         "product_state_share": totals.PRODUCT_STATE_SHARE_SQL,
         "year_to_date_state_growth": totals.YEAR_TO_DATE_STATE_GROWTH_SQL,
+        "origin_concentration": totals.ORIGIN_CONCENTRATION_SQL,
+        "unit_values": silver.UNIT_VALUES_SQL,
     }
