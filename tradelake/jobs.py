@@ -73,6 +73,11 @@ def current_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landings.landing_summary(t.import_rows, t.landed_files, t.landing_log_is_small)
 
 
+def landing_freshness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file: last success, last attempt, failures since, days stale."""
+    return landings.landing_freshness(load_tables(spark, tables_dir).landed_files)
+
+
 def missing_year_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Years since 2015 whose file never landed successfully."""
     t = load_tables(spark, tables_dir)

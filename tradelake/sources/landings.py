@@ -19,7 +19,7 @@ import logging
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradelake.functions.codes import file_name_for_year, file_year, utc_year
+from tradelake.functions.codes import file_name_for_year, file_year, utc_date, utc_year
 from tradelake.operators.sizing import SMALL_LOOKUP_ROWS, broadcast_if_bounded
 from tradelake.schemas import IMPORT_ROWS
 
@@ -266,3 +266,54 @@ SELECT s.year, coalesce(t.attempts, 0) AS attempts, CAST(t.last_status AS INTEGE
 FROM span s LEFT JOIN tries t ON t.file_name = 'IMP_' || s.year || '.csv'
 WHERE coalesce(t.successes, 0) = 0
 """
+
+
+def landing_freshness(landed_files: DataFrame) -> DataFrame:
+    """How stale each yearly file is, from the landing log alone.
+
+    Per file: the last successful landing and the last attempt, the status
+    of that attempt, how many attempts failed since the last success, and
+    the days (UTC dates) from the last success to the last attempt; NULL
+    success columns for a file that never landed.
+    """
+    ok = F.col("http_status") == SUCCESS
+    per_file = landed_files.groupBy("file_name").agg(
+        F.max(F.when(ok, F.col("landed_at"))).alias("last_success_at"),
+        F.max("landed_at").alias("last_attempt_at"),
+        F.max_by("http_status", F.struct("landed_at", "landing_id")).alias("last_status"),
+    )
+    after_success = F.col("last_success_at").isNull() | (F.col("landed_at") > F.col("last_success_at"))
+    failed_since = (
+        landed_files.join(per_file.select("file_name", "last_success_at"), "file_name")
+        .groupBy("file_name")
+        .agg(F.count_if(~ok & after_success).alias("failed_since_success"))
+    )
+    return per_file.join(failed_since, "file_name").select(
+        "file_name",
+        file_year("file_name").alias("file_year"),
+        "last_success_at",
+        "last_attempt_at",
+        F.col("last_status").cast("int").alias("last_status"),
+        "failed_since_success",
+        F.datediff(utc_date("last_attempt_at"), utc_date("last_success_at")).alias("days_since_success"),
+    )
+
+
+LANDING_FRESHNESS_SQL = """
+WITH per_file AS (
+    SELECT file_name,
+           max(landed_at) FILTER (WHERE http_status = 200) AS last_success_at,
+           max(landed_at) AS last_attempt_at,
+           arg_max(http_status, landed_at) AS last_status
+    FROM landed_files GROUP BY file_name
+)
+SELECT p.file_name,
+       CAST(regexp_extract(p.file_name, 'IMP_([0-9]{4})', 1) AS INTEGER) AS file_year,
+       p.last_success_at, p.last_attempt_at, CAST(p.last_status AS INTEGER) AS last_status,
+       (SELECT count(*) FROM landed_files f
+         WHERE f.file_name = p.file_name AND f.http_status <> 200
+           AND (p.last_success_at IS NULL OR f.landed_at > p.last_success_at)) AS failed_since_success,
+       CAST(date_diff('day', CAST(p.last_success_at AT TIME ZONE 'UTC' AS DATE),
+                      CAST(p.last_attempt_at AT TIME ZONE 'UTC' AS DATE)) AS INTEGER) AS days_since_success
+FROM per_file p
+"""

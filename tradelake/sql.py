@@ -85,4 +85,5 @@ FROM g FULL JOIN s ON g.year = s.year
         "year_to_date_state_growth": totals.YEAR_TO_DATE_STATE_GROWTH_SQL,
         "origin_concentration": totals.ORIGIN_CONCENTRATION_SQL,
         "unit_values": silver.UNIT_VALUES_SQL,
+        "landing_freshness": landings.LANDING_FRESHNESS_SQL,
     }
