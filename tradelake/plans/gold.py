@@ -17,7 +17,7 @@ from tradelake import schemas
 from tradelake.operators.ranking import product_totals, rank_by_total, ranking_from_silver
 from tradelake.operators.runs import run_year_resolution
 from tradelake.operators.silver import weighted_lines
-from tradelake.plans.ingest import current_lines_of_years, ingest_years
+from tradelake.plans.ingest import current_lines_of_years, ingest_years, report_duplicate_codes
 from tradelake.plans.lake import PARTITION, Lake, read_partitioned, write_year_partitions
 from tradelake.sources.landings import landed_years, require_landed_years
 from tradelake.sources.nomenclature import nomenclature_dim
@@ -61,14 +61,17 @@ def refresh_gold_for_runs(tables: TradeTables, lake: Lake, state: str = "SP") ->
     Requests resolving to no year are logged and skipped. The resolved years
     form a short list (one per calendar year), the only thing collected.
     """
-    resolution = run_year_resolution(tables.run_requests).cache()
-    unresolved = resolution.where(F.col("year").isNull()).count()
-    if unresolved:
-        log.warning("%d recompute requests resolve to no year", unresolved)
-    years = sorted(
-        r["year"] for r in resolution.where(F.col("year").isNotNull()).select("year").distinct().collect()
+    summary = (
+        run_year_resolution(tables.run_requests)
+        .agg(
+            F.count_if(F.col("year").isNull()).alias("unresolved"),
+            F.collect_set("year").alias("years"),
+        )
+        .first()
     )
-    resolution.unpersist()
+    if summary["unresolved"]:
+        log.warning("%d recompute requests resolve to no year", summary["unresolved"])
+    years = sorted(summary["years"])
     write_gold(gold_from_lines(tables, years, state), lake, years)
     return read_gold(lake, tables.spark, years)
 
@@ -79,12 +82,17 @@ def refresh_years(
     """Rebuild silver, then gold from the new silver, for ``years``.
 
     Every year is checked for a successful landing before anything is
-    written. Other years keep their content in both tables; rerunning with
-    the same years gives the same tables.
+    written, and repeated nomenclature codes are reported. Other years keep
+    their content in both tables; rerunning with the same years gives the
+    same tables.
     """
-    years = landed_years(tables.landed_files) if years is None else sorted(set(years))
-    require_landed_years(tables.landed_files, years)
-    silver = ingest_years(tables, lake, years)
+    if years is None:
+        years = landed_years(tables.landed_files)
+    else:
+        years = sorted(set(years))
+        require_landed_years(tables.landed_files, years)
+    report_duplicate_codes(tables)
+    silver = ingest_years(tables, lake, years, checked=True)
     gold = ranking_from_silver(silver, state, GOLD_KEYS)
     write_gold(gold, lake, years)
     return read_gold(lake, tables.spark, years)
