@@ -53,14 +53,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     A local-mode session without one gets a new temporary folder, registered
     as its checkpoint folder; any other session must configure it.
     """
-    sc = spark.sparkContext
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
+    sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    if not sc.master.startswith("local"):
+    if not spark.conf.get("spark.master", sc.master).startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
         )
