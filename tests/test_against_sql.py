@@ -1,5 +1,6 @@
 """Every query that has reference SQL, compared with DuckDB over the same
-tables: at sf0.01 and on the small tables with nulls and repeated keys."""
+tables: at sf0.01 and on the small tables with nulls and repeated keys,
+including the queries that write a lake or run a stream first."""
 
 from __future__ import annotations
 
@@ -10,19 +11,6 @@ from tradelake import jobs
 from tradelake.sql import result_sql_by_query
 
 SQL = result_sql_by_query()
-# Queries that write a lake before answering; they are checked at sf0.01.
-WRITING = {
-    "ingest_year_and_trigger",
-    "ingest_years_to_silver",
-    "catchup_backfill",
-    "refresh_gold_for_runs",
-    "refresh_years",
-    "product_series_silver_check",
-    "landing_stream_silver",
-    "run_trigger_stream",
-    "roster_stream_messages",
-    "state_totals_stream",
-}
 NAMES = sorted(n for n in SQL if hasattr(jobs, n))
 
 
@@ -36,6 +24,6 @@ def test_query_matches_sql_sf001(spark, sf001, name):
     _check(spark, sf001, name)
 
 
-@pytest.mark.parametrize("name", sorted(set(NAMES) - WRITING))
+@pytest.mark.parametrize("name", NAMES)
 def test_query_matches_sql_odd_tables(spark, data_root, name):
     _check(spark, str(data_root / "odd"), name)
