@@ -166,3 +166,21 @@ def _ts(text):
     from datetime import datetime
 
     return datetime.fromisoformat(text if " " in text else text + " 00:00:00")
+
+
+def test_landing_stream_result_does_not_depend_on_arrival_order(spark, workdir):
+    tables = _tables(spark, workdir)
+    expected = collect_sorted(
+        silver_rows(current_lines(tables.import_rows, tables.landed_files), nomenclature_dim(tables.ncm_codes)),
+        schemas.SILVER_COLUMNS,
+    )
+    orders = {"reversed": list(reversed(ARRIVALS)), "one_batch": ARRIVALS}
+    for label, arrivals in orders.items():
+        source = f"{workdir}/log_{label}"
+        lake = Lake(f"{workdir}/lake_{label}")
+        if label == "one_batch":
+            _drop(spark, source, "all", arrivals, schemas.LANDED_FILES)
+        else:
+            _feed(spark, source, arrivals, schemas.LANDED_FILES, 0, len(arrivals))
+        result = landing_stream.landing_stream_silver(tables, lake, source, files_per_batch=1)
+        assert collect_sorted(result, schemas.SILVER_COLUMNS) == expected, label
