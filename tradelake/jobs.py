@@ -221,12 +221,7 @@ def state_colour_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def state_race_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chart data for the yearly top ten states."""
-    t = load_tables(spark, tables_dir)
-    current = _current(t)
-    weighted = silver.weighted_lines(current, _dim(t), t.nomenclature_is_small)
-    return totals.state_race_frames(
-        totals.state_totals(weighted), totals.state_colour_index(current), 10
-    )
+    return totals.state_race_frames(state_totals(spark, tables_dir), n=10)
 
 
 def monthly_state_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
