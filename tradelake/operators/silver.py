@@ -30,6 +30,15 @@ def is_kept() -> Column:
     return F.coalesce(F.col("vl_fob") > 0, F.lit(False))
 
 
+def is_rejected() -> Column:
+    """The lines the value filter drops: NULL, zero or negative FOB value.
+
+    Written as a plain disjunction so it reaches the Parquet scan and row
+    groups whose values are all positive are skipped.
+    """
+    return F.col("vl_fob").isNull() | (F.col("vl_fob") <= 0)
+
+
 def kept_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("vl_fob") > 0)
 
@@ -90,7 +99,7 @@ def rejected_value_rows(lines: DataFrame) -> DataFrame:
         .when(v == 0, F.lit("zero"))
         .when(v < 0, F.lit("negative"))
     )
-    return lines.where(~is_kept()).select(*IMPORT_ROWS.fieldNames(), reason.alias("reason"))
+    return lines.where(is_rejected()).select(*IMPORT_ROWS.fieldNames(), reason.alias("reason"))
 
 
 def silver_reconciliation(
