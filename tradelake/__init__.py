@@ -14,6 +14,8 @@ Layout:
 * ``plans``      jobs that write the silver and gold tables
 * ``streaming``  Structured Streaming versions of the incremental jobs
 * ``jobs``       one function per named query, taking (spark, tables_dir)
+* ``sql``        DuckDB statements stating the expected result of queries
+* ``python -m tradelake``  runs one named query from the command line
 """
 
 __version__ = "0.1.0"
