@@ -188,3 +188,13 @@ def test_tie_at_tenth_place_keeps_ten_rows(spark):
     assert sorted(r.state for r in top if r.total_usd == 1.0) == ["S08", "S09"]
     order = [r.position for r in totals.bar_order(totals.top_states(ranked, 10)).collect()]
     assert order == list(range(10, 0, -1))
+
+
+def test_chart_year_spans(landed):
+    lines, dim = landed
+    w = silver.weighted_lines(lines, dim)
+    got = {r.dataset: r.caption for r in series.chart_year_spans(w, "30043929", "SP").collect()}
+    assert got == {"states": "(2024-2025)", "series": "(2024-2025)"}
+    only_states = {r.dataset for r in series.chart_year_spans(w, "00000000", "SP").collect()}
+    assert only_states == {"states"}
+    assert series.chart_year_spans(w.where("co_ano = 1900"), "30043929", "SP").count() == 0

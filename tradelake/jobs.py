@@ -276,12 +276,7 @@ def product_series_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
 def year_span_caption(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Year-span captions of the state chart and the product chart."""
     w = _weighted(load_tables(spark, tables_dir))
-    return series.year_span_captions(
-        {
-            "states": totals.state_totals(w),
-            "series": series.product_series(w, DEFAULT_CODE, DEFAULT_STATE),
-        }
-    )
+    return series.chart_year_spans(w, DEFAULT_CODE, DEFAULT_STATE)
 
 
 def product_series_silver_check(spark: SparkSession, tables_dir: str) -> DataFrame:
