@@ -107,48 +107,54 @@ def ranking_from_silver(silver: DataFrame, state: str, by: list[str]) -> DataFra
 
 
 def product_rank_history(ranking: DataFrame, code: str = "30043929") -> DataFrame:
-    """Position, value and share of one product in each year's ranking."""
-    per_year = ranking.groupBy("year").agg(
-        F.count(F.lit(1)).alias("products"), F.sum("total_usd").alias("_year_total")
+    """Position, value and share of one product in each year's ranking.
+
+    The year's product count and total come from a window over the ranking
+    partitioned by year (one row per product), so the ranking is computed
+    once and not joined with itself.
+    """
+    year = Window.partitionBy("year")
+    return (
+        ranking.withColumn("products", F.count(F.lit(1)).over(year))
+        .withColumn("_year_total", F.sum("total_usd").over(year))
+        .where(F.col("ncm_code") == code)
+        .select(
+            "year",
+            "position",
+            "total_usd",
+            "products",
+            (F.col("total_usd") / F.col("_year_total") * 100).alias("share_pct"),
+        )
     )
-    product = ranking.where(F.col("ncm_code") == code).select("year", "position", "total_usd")
-    return product.join(per_year, "year").select(
+
+
+def rank_climbers(ranking: DataFrame) -> DataFrame:
+    """Products whose position improved from year Y - 1 to year Y.
+
+    ``lag`` over each product's yearly rows (a handful per product) finds
+    the previous ranked year; only a directly preceding year counts.
+    """
+    by_product = Window.partitionBy("ncm_code").orderBy("year")
+    ranked = ranking.where(F.col("ncm_code").isNotNull()).select(
         "year",
+        "ncm_code",
         "position",
         "total_usd",
-        "products",
-        (F.col("total_usd") / F.col("_year_total") * 100).alias("share_pct"),
+        F.lag("year").over(by_product).alias("_prev_year"),
+        F.lag("position").over(by_product).alias("old_position"),
+        F.lag("total_usd").over(by_product).alias("old_total_usd"),
     )
-
-
-def rank_climbers(ranking: DataFrame) -> DataFrame:
-    """Products whose position improved from year Y - 1 to year Y."""
-    ranked = ranking.where(F.col("ncm_code").isNotNull())
-    new = ranked.select(
+    return ranked.where(
+        (F.col("_prev_year") == F.col("year") - 1) & (F.col("position") < F.col("old_position"))
+    ).select(
         "year",
         "ncm_code",
+        "old_position",
         F.col("position").alias("new_position"),
+        (F.col("old_position") - F.col("position")).alias("places"),
+        "old_total_usd",
         F.col("total_usd").alias("new_total_usd"),
     )
-    old = ranked.select(
-        (F.col("year") + 1).alias("year"),
-        "ncm_code",
-        F.col("position").alias("old_position"),
-        F.col("total_usd").alias("old_total_usd"),
-    )
-    return (
-        new.join(old, ["year", "ncm_code"])
-        .where(F.col("new_position") < F.col("old_position"))
-        .select(
-            "year",
-            "ncm_code",
-            "old_position",
-            "new_position",
-            (F.col("old_position") - F.col("new_position")).alias("places"),
-            "old_total_usd",
-            "new_total_usd",
-        )
-    )
 
 
 # DuckDB SQL over the input tables for the ranking queries.
