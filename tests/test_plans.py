@@ -78,3 +78,30 @@ def test_no_python_evaluation(spark, sf001, name):
     plan = plan_text(getattr(jobs, name)(spark, sf001))
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF"):
         assert node not in plan, node
+
+
+WRITING_OR_STREAMING = {
+    "ingest_year_and_trigger",
+    "ingest_years_to_silver",
+    "catchup_backfill",
+    "refresh_gold_for_runs",
+    "refresh_years",
+    "product_series_silver_check",
+    "landing_stream_silver",
+    "run_trigger_stream",
+    "roster_stream_messages",
+    "state_totals_stream",
+}
+
+
+def _read_only_queries():
+    from tradelake.__main__ import available
+
+    return sorted(set(available()) - WRITING_OR_STREAMING)
+
+
+@pytest.mark.parametrize("name", _read_only_queries())
+def test_line_table_read_once_without_sort_merge_join(spark, sf001, name):
+    plan = plan_text(getattr(jobs, name)(spark, sf001))
+    assert plan.count("import_rows.parquet]") <= 1
+    assert "SortMergeJoin" not in plan
