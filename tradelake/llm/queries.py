@@ -12,7 +12,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelake.llm import language_profiles, quality_ranking, quality_rules, sentencepiece_bpe
+from tradelake.llm import (
+    language_profiles,
+    personal_data,
+    quality_ranking,
+    quality_rules,
+    secret_scan,
+    sentencepiece_bpe,
+    spans,
+)
 from tradelake.sources.tables import table_path
 
 
@@ -68,3 +76,29 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs.select("doc_id", held_out.alias("held_out"), predict("text").alias("found")).select(
         "doc_id", "held_out", "found.*"
     )
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Numbers and positions of the personal data in every document."""
+    found = _documents(spark, tables_dir).select(
+        "doc_id", personal_data.find_personal_data(F.col("text")).alias("found")
+    )
+    base = ("email", "ip", "card", "phone")
+    return found.select(
+        "doc_id",
+        *[spans.count_of(F.col("found"), kind).alias(f"n_{kind}") for kind in base],
+        F.sha2(spans.described(F.filter("found", lambda s: s["kind"].isin(*base))), 256).alias("base_sha256"),
+        spans.described(F.col("found")).alias("spans"),
+    )
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Numbers and positions of the credentials in every document."""
+    found = secret_scan.find_secrets(_documents(spark, tables_dir).select("doc_id", "text"), into="found")
+    base = ("assign", "access", "hex")
+    return found.select(
+        "doc_id",
+        *[spans.count_of(F.col("found"), kind).alias(f"n_{kind}") for kind in base],
+        F.sha2(spans.described(F.filter("found", lambda s: s["kind"].isin(*base))), 256).alias("base_sha256"),
+        spans.described(F.col("found")).alias("spans"),
+    )
