@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.llm import (
+    context_packing,
     language_profiles,
     personal_data,
     quality_ranking,
@@ -102,3 +103,12 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(spans.described(F.filter("found", lambda s: s["kind"].isin(*base))), 256).alias("base_sha256"),
         spans.described(F.col("found")).alias("spans"),
     )
+
+
+def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Where every part of every document lies in sequences of up to 4096 tokens."""
+    path = tokenizer_path or _tokenizer("word_bpe_49k.json")
+    return context_packing.pack_documents(_documents(spark, tables_dir), path).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+        "sequence_id", "offset", "context", "step_id",
+    )

@@ -19,6 +19,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.llm.text_arrays import slices
+from tradelake.llm.word_store import WordStore
 
 SPACE = "▁"
 _NONE = np.iinfo(np.int32).max
@@ -60,8 +61,6 @@ class Pieces:
 class PieceCodec:
     """Encoder and decoder for one vocabulary, with a bounded store of encoded words."""
 
-    MAX_WORDS = 200_000
-
     def __init__(self, pieces: Pieces):
         self.pieces = pieces
         size = len(pieces.texts)
@@ -107,16 +106,12 @@ class PieceCodec:
         self.keys = np.append(self.keys, -1)
         self.merged = np.append(self.merged, -1)
         self.pair_ranks = np.append(self.pair_ranks, _NONE)
-        self._clear()
+        self.store = WordStore(self.encode_words)
 
     @staticmethod
     def _slots(keys: np.ndarray) -> np.ndarray:
         return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _SLOT_BITS)
 
-    def _clear(self) -> None:
-        self.known: dict[str, int] = {}
-        self.flat, self.starts = np.zeros(0, np.int32), np.zeros(1, np.int64)
-
     def _look_up(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         keys = (left.astype(np.int64) << 21) | right
         slots = self._slots(keys)
@@ -175,7 +170,7 @@ class PieceCodec:
         rank, made = self._look_up(symbols[at], symbols[after])
         return np.where((after > at) & (word[after] == word[at]), rank, _NONE).astype(np.int32), made
 
-    def _learn(self, words: list[str]) -> None:
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         symbols, word = self.merge(words)
         size = len(self.pieces.texts)
         rare = np.flatnonzero(symbols >= size)
@@ -186,27 +181,11 @@ class PieceCodec:
             is_rare = np.repeat(symbols >= size, counts)
             symbols, word = np.repeat(symbols, counts), np.repeat(word, counts)
             symbols[is_rare] = [i for part in parts for i in part]
-        counts = np.bincount(word, minlength=len(words))
-        self.known.update(zip(words, range(len(self.starts) - 1, len(self.starts) - 1 + len(words)), strict=True))
-        self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum(counts)))
-        self.flat = np.concatenate((self.flat, symbols))
+        return symbols, np.bincount(word, minlength=len(words))
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and the number of ids of each text."""
-        words = [_WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
-        flat_words = [w for ws in words for w in ws]
-        if len(self.known) > self.MAX_WORDS:
-            self._clear()
-        new = set(flat_words).difference(self.known)
-        if new:
-            self._learn(list(new))
-        at = np.fromiter(map(self.known.__getitem__, flat_words), np.int64, len(flat_words))
-        starts, counts = self.starts[at], self.starts[at + 1] - self.starts[at]
-        ends = np.cumsum(counts)
-        total = int(ends[-1]) if len(ends) else 0
-        ids = self.flat[np.arange(total) + np.repeat(starts - (ends - counts), counts)]
-        word_ends = np.cumsum([len(ws) for ws in words])
-        return ids, np.diff(np.concatenate(([0], ends))[np.concatenate(([0], word_ends))])
+        return self.store.encode([_WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts])
 
     def decode(self, ids: list[int]) -> str:
         text = b"".join(map(self.surfaces.__getitem__, ids)).decode("utf-8", "replace")
