@@ -16,8 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradelake.llm.storage import stored
-from tradelake.llm.text_statistics import shares, text_counts
+from tradelake.llm.text_statistics import COUNTS, shares, text_counts
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -95,35 +94,42 @@ def fit_rules(votes: np.ndarray, counts: np.ndarray, iterations: int = 100) -> R
     return RuleModel(float(good), tuple(map(float, accuracies)))
 
 
-def judge_quality(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Counts, votes and verdict for every row of docs.
+def _votes(counts: str) -> Column:
+    """One digit per rule."""
+    value = shares(counts)
+    return F.concat(*[rule.vote(value[rule.share]).cast("string") for rule in RULES])
 
-    Returns key, the counts of text_statistics, `base_failed`, `votes` (one
-    digit per rule), `p_good` and `kept`. A null text counts as empty: it has
-    no words and fails. Equal texts get equal verdicts. An empty table gives
-    an empty result. Other columns of docs are not read.
+
+def learn_rules(docs: DataFrame, text: str = "text") -> RuleModel:
+    """Accuracies of the rules over all texts of docs that have words.
+
+    The driver gets the number of texts of each vote pattern: at most
+    3 ** len(RULES) rows, whatever the size of docs.
     """
-    counted = docs.select(F.col(key).alias("_key"), text_counts(F.col(text)).alias("_counts"))
-    value = shares("_counts")
-    # The counts are small beside the texts; both later steps read them from files.
-    rows = stored(
-        counted.select(
-            "_key", "_counts.*", F.concat(*[r.vote(value[r.share]).cast("string") for r in RULES]).alias("votes")
-        ),
-        "quality-votes",
-    )
-    # At most 3 ** len(RULES) patterns, whatever the number of texts.
-    patterns = rows.filter(F.col("n_words") > 0).groupBy("votes").count().collect()
-    model = fit_rules(
+    counted = docs.select(text_counts(F.col(text)).alias("_counts")).filter("_counts.n_words > 0")
+    patterns = counted.groupBy(_votes("_counts").alias("votes")).count().orderBy("votes").collect()
+    return fit_rules(
         np.array([[int(v) for v in p["votes"]] for p in patterns]).reshape(-1, len(RULES)),
         np.array([p["count"] for p in patterns], float),
     )
-    failed = (F.col("n_words") < MIN_WORDS) | (
-        100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
+
+
+def judge_quality(docs: DataFrame, model: RuleModel, text: str = "text", into: str = "quality") -> DataFrame:
+    """docs with a struct column: the counts of text_statistics, base_failed, votes, p_good and kept.
+
+    A null text counts as empty: it has no words and fails. Equal texts get
+    equal verdicts; an empty table stays empty.
+    """
+    c = lambda name: F.col(f"_counts.{name}")
+    failed = (c("n_words") < MIN_WORDS) | (100 * c("n_repeat_words") > MAX_REPEATED_PERCENT * c("n_words"))
+    judged = (
+        docs.withColumn("_counts", text_counts(F.col(text)))
+        .withColumn("_votes", _votes("_counts"))
+        .withColumn("_p_good", 1 / (1 + F.exp(-model.log_odds(F.col("_votes")))))
     )
-    return (
-        rows.withColumn("base_failed", failed)
-        .withColumn("p_good", 1 / (1 + F.exp(-model.log_odds(F.col("votes")))))
-        .withColumn("kept", ~F.col("base_failed") & (F.col("p_good") >= 0.5))
-        .withColumnRenamed("_key", key)
+    verdict = F.struct(
+        *[c(name).alias(name) for name in COUNTS],
+        failed.alias("base_failed"), F.col("_votes").alias("votes"), F.col("_p_good").alias("p_good"),
+        (~failed & (F.col("_p_good") >= 0.5)).alias("kept"),
     )
+    return judged.withColumn(into, verdict).drop("_counts", "_votes", "_p_good")

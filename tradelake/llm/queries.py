@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tradelake.llm import (
     context_packing,
     language_profiles,
+    near_duplicates,
     personal_data,
     quality_ranking,
     quality_rules,
@@ -63,9 +64,16 @@ def document_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word, symbol and repetition counts of every document, and whether to keep it."""
-    return quality_rules.judge_quality(_documents(spark, tables_dir)).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        "base_failed", "kept", "p_good", "votes",
+    docs = _documents(spark, tables_dir).select("doc_id", "text")
+    return quality_rules.judge_quality(docs, quality_rules.learn_rules(docs)).select(
+        "doc_id",
+        *[
+            f"quality.{name}"
+            for name in (
+                "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                "base_failed", "kept", "p_good", "votes",
+            )
+        ],
     )
 
 
@@ -112,3 +120,8 @@ def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_path: str |
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
         "sequence_id", "offset", "context", "step_id",
     )
+
+
+def document_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near duplicates that every document belongs to."""
+    return near_duplicates.near_duplicate_classes(_documents(spark, tables_dir))
