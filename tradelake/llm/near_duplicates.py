@@ -41,7 +41,7 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     counts, texts = np.zeros(FEATURES, np.int64), 0
     for batch in batches:
         texts += batch.num_rows
-        for _, part in slices(batch["text"].to_pylist()):
+        for _, part in slices(batch["text"]):
             text, found, _ = shingles(part)
             counts += np.bincount(np.unique(text * FEATURES + feature(found)) % FEATURES, minlength=FEATURES)
     used = np.flatnonzero(counts)
@@ -62,7 +62,7 @@ def _bands(weights):
 
     def bands(texts: pa.Array) -> pa.Array:
         rows = []
-        for _, part in slices(texts.to_pylist()):
+        for _, part in slices(texts):
             values = sample(part, weights.value).view(np.uint32).astype(np.uint64)
             empty = ~values.any(axis=1)
             keys = np.arange(SAMPLES // BAND_SAMPLES, dtype=np.uint64)[None, :]
@@ -115,7 +115,8 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     )
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     # a key that repeats with other texts keeps all of them
-    compared = stored(texts.join(wanted, "id").distinct(), "candidate-texts")
+    # (always a shuffle: the candidates grow with the texts)
+    compared = stored(texts.join(wanted.hint("merge"), "id").distinct(), "candidate-texts")
     side = lambda name: compared.select(F.col("id").alias(name), F.col("text").alias(f"text_{name}"))
     links = pairs.join(side("a"), "a").join(side("b"), "b").filter(_similarity(weights)("text_a", "text_b") >= SIMILARITY)
     roots = connected_components(links.select("a", "b"))
