@@ -43,7 +43,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each class of near duplicates: the one with the smallest id."""
     first = near_duplicates.near_duplicate_classes(docs).filter("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id").dropDuplicates(["doc_id"]).select(*COLUMNS)
+    return docs.join(first.hint("merge"), "doc_id").dropDuplicates(["doc_id"]).select(*COLUMNS)
 
 
 def mask_private_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

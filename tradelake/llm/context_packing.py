@@ -13,6 +13,7 @@ last windows of a partition are not full.
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
@@ -30,6 +31,8 @@ CONTEXTS = (512, 1024, 2048, 4096)
 STEP_TOKENS = 8 * CONTEXTS[-1]
 GROUP_TOKENS = 1_000_000
 END_ID = 2
+_WORDS_AT_ONCE = 1000
+_LAST_MARK = re.compile(r"(?<=[^\W_])([.,])(?=[ \n])")
 _COLUMNS = "start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint, context int, step_id bigint"
 
 #: A part of a document: (number of the document, first token, tokens).
@@ -91,14 +94,30 @@ def _store(tokenizer_json: str) -> WordStore:
     tokenizer = Tokenizer.from_str(tokenizer_json)
 
     def encode_words(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [e.ids for e in tokenizer.encode_batch(words, add_special_tokens=False)]
-        return np.array([i for own in ids for i in own], np.int32), np.array([len(own) for own in ids])
+        """Ids of each word; words are encoded many at a time, with a space between them."""
+        ids, counts = [], []
+        for first in range(0, len(words), _WORDS_AT_ONCE):
+            part = words[first : first + _WORDS_AT_ONCE]
+            found = tokenizer.encode(" ".join(part), add_special_tokens=False)
+            ends = np.cumsum([len(w) + 1 for w in part])
+            owner = np.searchsorted(ends, [start for start, _ in found.offsets], "right")
+            ids.append(np.array(found.ids, np.int32))
+            counts.append(np.bincount(owner.astype(np.int64), minlength=len(part)))
+        return np.concatenate(ids), np.concatenate(counts)
 
-    return WordStore(encode_words)
+    return WordStore(encode_words, max_words=400_000)
 
 
 def _words(text: str) -> list[str]:
-    return text.replace("\n", " ").split(" ")
+    """Parts of a text that get the same ids alone: fewer distinct ones are encoded faster.
+
+    The tokenizer ignores case and starts a new token at a full stop or comma
+    after a letter. Texts with a capital sigma, whose small form depends on the
+    place, or with marks like those of special tokens keep their case.
+    """
+    if "\u03a3" not in text and "<|" not in text:
+        text = text.lower()
+    return _LAST_MARK.sub(r" \1", text).replace("\n", " ").split(" ")
 
 
 def pack_documents(
@@ -110,7 +129,7 @@ def pack_documents(
     (32-bit little-endian), `doc_tokens`, `sequence_id`, `offset` in the
     sequence, `context` (the sequence's size) and `step_id`. A document is its
     tokens and end_id; a null or empty text is only end_id. The tokenizer must
-    ignore white space between words. Sequence ids derive from the partition,
+    ignore case and white space between words. Sequence ids derive from the partition,
     so docs should be read from storage, where partitions stay the same when a
     task runs again.
     """
@@ -147,7 +166,7 @@ def pack_documents(
         types = [None, *[pa.int64()] * 2, pa.binary(), *[pa.int64()] * 3, pa.int32(), pa.int64()]
         for batch in batches:
             types[0], keys = batch["key"].type, batch["key"].to_pylist()
-            for at, texts in slices(batch["text"].to_pylist()):
+            for at, texts in slices(batch["text"]):
                 ids, counts = store.encode([_words(t) for t in texts])
                 full, ends = [], np.cumsum(counts)
                 for i, (end, count) in enumerate(zip(ends.tolist(), counts.tolist(), strict=True)):

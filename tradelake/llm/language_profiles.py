@@ -86,8 +86,8 @@ def _sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One summed profile per language of a task's texts."""
     totals: dict[str, np.ndarray] = {}
     for batch in batches:
-        langs, texts = np.array(batch["lang"].to_pylist(), object), batch["text"].to_pylist()
-        for first, part in slices(texts, _SLICE_CHARS):
+        langs = np.array(batch["lang"].to_pylist(), object)
+        for first, part in slices(batch["text"], _SLICE_CHARS):
             made, own = profiles(part), langs[first : first + len(part)]
             for lang in set(own.tolist()):
                 totals[lang] = totals.get(lang, 0) + made[own == lang].sum(axis=0, dtype=np.float64)
@@ -124,7 +124,7 @@ def language_of(prototypes: dict[str, list[float]]):
 
     def predict(texts: pa.Array) -> pa.Array:
         langs, scores = [], []
-        for _, part in slices(texts.to_pylist(), _SLICE_CHARS):
+        for _, part in slices(texts, _SLICE_CHARS):
             made = profiles(part)
             cosines = np.column_stack((made @ matrix.T, np.full(len(part), -2.0)))
             best, known = cosines.argmax(axis=1), made.any(axis=1) & bool(names)

@@ -11,17 +11,21 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 
-SLICE_CHARS = 500_000
+SLICE_CHARS = 250_000
+_READ_ROWS = 100
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
 
-def slices(texts: list[str | None], max_chars: int = SLICE_CHARS) -> Iterator[tuple[int, list[str]]]:
+def slices(column: pa.Array, max_chars: int = SLICE_CHARS) -> Iterator[tuple[int, list[str]]]:
     """Consecutive runs of texts of about max_chars characters: (first index, texts).
 
-    A null text counts as empty. A longer text is a slice of its own.
+    A null text counts as empty. A longer text is a slice of its own. Only one
+    slice of the column is held as Python strings at a time.
     """
+    texts = (t for i in range(0, len(column), _READ_ROWS) for t in column.slice(i, _READ_ROWS).to_pylist())
     first, chars, held = 0, 0, []
     for i, text in enumerate(texts):
         text = text or ""

@@ -103,7 +103,7 @@ def count(texts: list[str]) -> dict[str, np.ndarray]:
 
 
 def _struct(texts: pa.Array) -> pa.Array:
-    parts = [count(part) for _, part in slices(texts.to_pylist())]
+    parts = [count(part) for _, part in slices(texts)]
     columns = [np.concatenate([p[c] for p in parts] or [[]]).astype(np.int64) for c in COUNTS]
     return pa.StructArray.from_arrays([pa.array(c) for c in columns], names=list(COUNTS))
 
