@@ -184,3 +184,26 @@ def test_landing_stream_result_does_not_depend_on_arrival_order(spark, workdir):
             _feed(spark, source, arrivals, schemas.LANDED_FILES, 0, len(arrivals))
         result = landing_stream.landing_stream_silver(tables, lake, source, files_per_batch=1)
         assert collect_sorted(result, schemas.SILVER_COLUMNS) == expected, label
+
+
+def _land(spark, tables, rows):
+    spark.createDataFrame(rows, schemas.IMPORT_ROWS).write.mode("append").parquet(f"{tables.folder}/import_rows.parquet")
+
+
+def test_streams_see_lines_that_land_after_their_first_run(spark, workdir):
+    """The same table object serves both runs; a revision and a new year land in between."""
+    folder = write_tables(
+        spark, f"{workdir}/tables", import_rows=LINES[1:3], landed_files=[ARRIVALS[0]], ncm_codes=NCM
+    )
+    tables, source = load_tables(spark, folder), f"{workdir}/log"
+    log = [ARRIVALS[0], landing(13, 2019, "2025-02-01 00:00:00"), ARRIVALS[1]]
+    silver_lake, totals_lake = Lake(f"{workdir}/silver-lake"), Lake(f"{workdir}/totals-lake")
+    _feed(spark, source, log, schemas.LANDED_FILES, 0, 1)
+    assert landing_stream.landing_stream_silver(tables, silver_lake, source).count() == 3
+    landing_stream.state_totals_stream(tables, totals_lake, source)
+    _land(spark, tables, [line("IMP_2019.csv", 13, vl_fob=250), LINES[3]])
+    _feed(spark, source, log, schemas.LANDED_FILES, 1, 3)
+    silver = landing_stream.landing_stream_silver(tables, silver_lake, source)
+    assert sorted((r.source_year, r.value_usd) for r in silver.collect()) == [(2019, 250), (2020, 500)]
+    totals = landing_stream.state_totals_stream(tables, totals_lake, source)
+    assert collect_sorted(totals, ["year", "state", "total_usd"]) == [(2019, "SP", 2.5e-7), (2020, "SP", 5e-7)]

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An eight-digit product code: exactly eight ASCII digits, nothing else.
-EIGHT_DIGIT_CODE = r"^[0-9]{8}$"
+EIGHT_DIGIT_CODE = r"\A[0-9]{8}\z"
 # A yearly file is named IMP_<four-digit year>.csv.
 FILE_YEAR_PATTERN = r"IMP_([0-9]{4})"
 

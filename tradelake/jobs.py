@@ -104,8 +104,8 @@ def malformed_code_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejected_value_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current lines the value filter drops, with the reason."""
-    return silver.rejected_value_rows(_current(load_tables(spark, tables_dir)))
+    """Current lines the value filter drops, with the reason, as quarantined beside silver."""
+    return ingest.quarantine_rejected(load_tables(spark, tables_dir), _lake(spark, "quarantine"))
 
 
 def release_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -280,20 +280,10 @@ def year_span_caption(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def product_series_silver_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Series read back from stored gold of every landed year against silver.
-
-    Gold is written for every landed year (the state refresh_years leaves
-    it in) straight from the current lines, then read back and summed.
-    """
-    t = load_tables(spark, tables_dir)
+    """Series read back from stored gold against stored silver, after a refresh of all years."""
     lake = _lake(spark, "series-check")
-    years = landings.landed_years(t.landed_files)
-    gold_plans.write_gold(gold_plans.gold_from_lines(t, years, DEFAULT_STATE), lake, years)
-    gold = gold_plans.read_gold(lake, spark)
-    from_silver = series.product_series(_weighted(t), DEFAULT_CODE, DEFAULT_STATE)
-    return series.product_series_silver_check(
-        series.series_from_gold(gold, DEFAULT_CODE, DEFAULT_STATE), from_silver
-    )
+    gold_plans.refresh_years(load_tables(spark, tables_dir), lake)
+    return gold_plans.check_series(spark, lake, DEFAULT_CODE, DEFAULT_STATE)
 
 
 # --- loads and refreshes (write a lake) ------------------------------------

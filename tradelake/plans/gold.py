@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelake import schemas
-from tradelake.operators.ranking import product_totals, rank_by_total, ranking_from_silver
+from tradelake.operators.ranking import MILLION, product_totals, rank_by_total, ranking_from_silver
 from tradelake.operators.runs import run_year_resolution
+from tradelake.operators.series import product_series_silver_check, series_from_gold
 from tradelake.operators.silver import weighted_lines
-from tradelake.plans.ingest import current_lines_of_years, ingest_years, report_duplicate_codes
+from tradelake.plans.ingest import current_lines_of_years, ingest_years, read_silver, report_duplicate_codes
 from tradelake.plans.lake import PARTITION, Lake, read_partitioned, write_year_partitions
 from tradelake.sources.landings import landed_years, require_landed_years
 from tradelake.sources.nomenclature import nomenclature_dim
@@ -91,8 +92,18 @@ def refresh_years(
     else:
         years = sorted(set(years))
         require_landed_years(tables.landed_files, years)
-    report_duplicate_codes(tables)
+    report_duplicate_codes(tables, lake)
     silver = ingest_years(tables, lake, years, checked=True)
     gold = ranking_from_silver(silver, state, GOLD_KEYS)
     write_gold(gold, lake, years)
     return read_gold(lake, tables.spark, years)
+
+
+def check_series(spark, lake: Lake, code: str, state: str) -> DataFrame:
+    """One product's yearly series from the lake's gold beside that from its silver."""
+    of_product = (F.col("ncm_code") == code) & (F.col("state") == state)
+    from_silver = (
+        read_silver(lake, spark).where(of_product).groupBy("year")
+        .agg((F.sum("value_usd") / MILLION).alias("total_usd_millions"))
+    )
+    return product_series_silver_check(series_from_gold(read_gold(lake, spark), code, state), from_silver)

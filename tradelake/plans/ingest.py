@@ -44,7 +44,7 @@ from tradelake.sources.landings import (
     lines_of,
     require_landed_years,
 )
-from tradelake.sources.nomenclature import nomenclature_dim
+from tradelake.sources.nomenclature import nomenclature_dim, nomenclature_key_check
 from tradelake.sources.tables import TradeTables
 
 log = logging.getLogger(__name__)
@@ -57,20 +57,18 @@ def current_lines_of_years(tables: TradeTables, years: list[int]) -> DataFrame:
     return lines_of(tables.import_rows, current, small=tables.landing_log_is_small)
 
 
-def report_duplicate_codes(tables: TradeTables) -> list[str]:
-    """Log eight-digit codes held by several nomenclature records.
+def report_duplicate_codes(tables: TradeTables, lake: Lake) -> int:
+    """Write eight-digit codes held by several nomenclature records to the lake.
 
     Such codes multiply the silver rows of their import lines; the load
-    keeps plain join semantics, so they are reported, not merged. Returns
-    up to ten of them.
+    keeps plain join semantics, so they are reported, not merged. The report
+    replaces the last one; its number of codes is logged and returned.
     """
-    repeated = (
-        nomenclature_dim(tables.ncm_codes).groupBy("ncm_code").count().where(F.col("count") > 1)
-    )
-    sample = [r["ncm_code"] for r in repeated.orderBy("ncm_code").limit(10).collect()]
-    if sample:
-        log.warning("product codes with several nomenclature records, e.g. %s", sample)
-    return sample
+    nomenclature_key_check(tables.ncm_codes).write.mode("overwrite").parquet(lake.repeated_codes)
+    repeated = tables.spark.read.parquet(lake.repeated_codes).count()
+    if repeated:
+        log.warning("%d product codes have several nomenclature records: %s", repeated, lake.repeated_codes)
+    return repeated
 
 
 def read_silver(lake: Lake, spark, years: list[int] | None = None) -> DataFrame:
@@ -102,15 +100,28 @@ def ingest_years(
         if not checked:
             require_landed_years(tables.landed_files, years)
     if not checked or reject_duplicate_codes:
-        repeated = report_duplicate_codes(tables)
+        repeated = report_duplicate_codes(tables, lake)
         if repeated and reject_duplicate_codes:
-            raise ValueError(f"nomenclature repeats product codes, e.g. {repeated}")
+            example = tables.spark.read.parquet(lake.repeated_codes).agg(F.min("ncm_code")).first()[0]
+            raise ValueError(f"nomenclature repeats {repeated} product codes such as {example}: {lake.repeated_codes}")
     lines = current_lines_of_years(tables, years)
     rows = silver_rows(lines, nomenclature_dim(tables.ncm_codes), tables.nomenclature_is_small)
     write_year_partitions(rows, lake.silver, schemas.SILVER, years)
+    write_quarantine(lines, lake, years)
+    return read_silver(lake, tables.spark, years)
+
+
+def write_quarantine(lines: DataFrame, lake: Lake, years: list[int]) -> None:
+    """Write the lines that the value filter drops, with the reason, beside silver."""
     rejected = rejected_value_rows(lines).withColumn(PARTITION, file_year("source_file"))
     write_year_partitions(rejected, lake.quarantine, QUARANTINE, years)
-    return read_silver(lake, tables.spark, years)
+
+
+def quarantine_rejected(tables: TradeTables, lake: Lake) -> DataFrame:
+    """Quarantine the rejected lines of every landed year; return them as stored."""
+    years = landed_years(tables.landed_files)
+    write_quarantine(current_lines_of_years(tables, years), lake, years)
+    return read_partitioned(tables.spark, lake.quarantine, QUARANTINE).drop(PARTITION)
 
 
 def resume_ingest(tables: TradeTables, lake: Lake, years: list[int] | None = None) -> DataFrame:
@@ -139,7 +150,7 @@ def catchup_backfill(
     landed = set(landed_years(tables.landed_files))
     if last_year is None:
         last_year = max(landed) if landed else first_year - 1
-    report_duplicate_codes(tables)
+    report_duplicate_codes(tables, lake)
     for year in range(start_year or first_year, last_year + 1):
         if year not in landed:
             raise ValueError(f"no successful landing for {file_name_for_year(year)}")
@@ -171,7 +182,7 @@ def ingest_year_and_trigger(tables: TradeTables, lake: Lake, run_year: int) -> D
     )
     for row in preview.collect():
         log.info("preview: %s", row.asDict())
-    report_duplicate_codes(tables)
+    report_duplicate_codes(tables, lake)
     rows = ingest_years(tables, lake, [run_year], checked=True)
     emit_recompute_request(tables, lake, run_year)
     return rows

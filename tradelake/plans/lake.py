@@ -61,6 +61,10 @@ class Lake:
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
 
+    @property
+    def repeated_codes(self) -> str:
+        return f"{self.root}/repeated_codes"
+
     @property
     def requests(self) -> str:
         return f"{self.root}/requests"

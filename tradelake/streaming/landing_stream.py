@@ -36,7 +36,7 @@ from tradelake.plans.lake import (
 )
 from tradelake.sources.landings import SUCCESS, lines_of
 from tradelake.sources.nomenclature import nomenclature_dim
-from tradelake.sources.tables import TradeTables, stream_source
+from tradelake.sources.tables import TradeTables, load_tables, stream_source
 
 log = logging.getLogger(__name__)
 
@@ -114,7 +114,8 @@ class LandingApplier:
             ).withColumn("file_year", file_year("file_name"))
             years = sorted({y["file_year"] for y in landings.select("file_year").collect() if y["file_year"] is not None})
             # one row per applied landing: a handful, always broadcast
-            lines = lines_of(self.tables.import_rows, landings, small=True)
+            # read anew: a table read earlier keeps the files it had then
+            lines = lines_of(load_tables(spark, self.tables.folder).import_rows, landings, small=True)
             log.info("batch %s applies %d landings for years %s", batch_id, len(chosen), years)
             self.write(lines, years)
         if not chosen:
