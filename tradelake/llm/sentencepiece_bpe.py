@@ -106,7 +106,7 @@ class PieceCodec:
         self.keys = np.append(self.keys, -1)
         self.merged = np.append(self.merged, -1)
         self.pair_ranks = np.append(self.pair_ranks, _NONE)
-        self.store = WordStore(self.encode_words)
+        self.store = WordStore(self.encode_words, max_words=400_000)
 
     @staticmethod
     def _slots(keys: np.ndarray) -> np.ndarray:
