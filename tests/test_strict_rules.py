@@ -88,3 +88,17 @@ def test_every_repeated_code_is_reported_and_rejected_lines_are_stored(spark, re
     stored = ingest.quarantine_rejected(load_tables(spark, folder), lake)
     assert [r.vl_fob for r in stored.collect()] == [0]
     assert spark.read.parquet(lake.quarantine).count() == 1
+
+
+def test_monthly_series_counts_lines_in_their_own_month(spark, workdir):
+    lines = [
+        line("IMP_2019.csv", 1, co_mes=2, vl_fob=3_000_000), line("IMP_2019.csv", 1, co_mes=2, vl_fob=3_000_000),
+        line("IMP_2020.csv", 2, co_ano=2019, co_mes=12, vl_fob=500_000), line("IMP_2020.csv", 2, co_ano=2020, co_mes=1, vl_fob=0),
+        line("IMP_2020.csv", 2, co_ano=2020, co_mes=3, sg_uf_ncm="RJ"),
+    ]
+    folder = write_tables(
+        spark, f"{workdir}/tables", import_rows=lines, ncm_codes=[("30043929", "Outros")],
+        landed_files=[landing(1, 2019, "2025-01-06 08:00:00"), landing(2, 2020, "2025-01-06 08:00:00")],
+    )
+    rows = jobs.product_monthly_series(spark, folder).orderBy("year", "month").collect()
+    assert [tuple(r) for r in rows] == [(2019, 2, 6.0), (2019, 12, 0.5)]

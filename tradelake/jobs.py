@@ -263,6 +263,12 @@ def product_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.product_series(w, DEFAULT_CODE, DEFAULT_STATE)
 
 
+def product_monthly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly import value of product 30043929 in SP, in millions."""
+    w = _weighted(load_tables(spark, tables_dir))
+    return series.product_monthly_series(w, DEFAULT_CODE, DEFAULT_STATE)
+
+
 def product_series_by_code(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yearly series and growth of every product of SP."""
     return series.product_series_by_code(_weighted(load_tables(spark, tables_dir)), DEFAULT_STATE)
