@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from tradelake import jobs
 from tradelake.__main__ import available, main
 
@@ -17,3 +19,11 @@ def test_runs_a_query_into_parquet(spark, sf0001, tmp_path):
     out = str(tmp_path / "top_states")
     main(["top_states", sf0001, "--out", out])
     assert spark.read.parquet(out).count() == jobs.top_states(spark, sf0001).count()
+
+
+def test_options_reach_the_queries_that_take_them(spark, sf0001, tmp_path):
+    out = str(tmp_path / "series")
+    main(["product_series", sf0001, "--state", "RJ", "--code", "27101921", "--out", out])
+    assert sorted(spark.read.parquet(out).collect()) == sorted(jobs.product_series(spark, sf0001, "27101921", "RJ").collect())
+    with pytest.raises(SystemExit):
+        main(["top_states", sf0001, "--state", "RJ"])

@@ -10,8 +10,10 @@ import pytest
 from pyspark.sql.utils import AnalysisException
 
 from test_golden import IMP_2024, IMP_2025, NOMENCLATURE
+from tradelake import jobs
 from tradelake.jobs import product_ranking
-from tradelake.plans import ingest
+from tradelake.operators.totals import year_to_date_state_growth
+from tradelake.plans import gold, ingest
 from tradelake.plans.lake import Lake
 from tradelake.plans.landing import land_file, land_files
 from tradelake.sources.landings import current_lines
@@ -71,3 +73,50 @@ def test_current_lines_prune_landing_partitions(spark, bronze):
     with contextlib.redirect_stdout(buf):
         current_lines(tables.import_rows, tables.landed_files, True).explain("formatted")
     assert "dynamicpruningexpression" in buf.getvalue()
+
+
+@pytest.mark.parametrize("damage", [("VL_FOB", "VALUE"), ("800000000", "8x")])
+def test_malformed_file_is_logged_as_failed(spark, bronze, damage):
+    landing, root = bronze
+    # a column name or a value damaged for the test
+    (landing / "IMP_2025.csv").write_bytes(IMP_2025.replace(*damage).encode("iso-8859-1"))
+    before = load_tables(spark, root)
+    lines = current_lines(before.import_rows, before.landed_files).count()
+    with pytest.raises(Exception):
+        land_file(spark, str(landing / "IMP_2025.csv"), root, datetime(2026, 2, 9, 6, 0))
+    after = load_tables(spark, root)
+    log = after.landed_files.where("file_name = 'IMP_2025.csv'").orderBy("landed_at").collect()
+    assert [r.http_status for r in log] == [200, 422]
+    assert current_lines(after.import_rows, after.landed_files).count() == lines
+
+
+def test_years_loaded_into_one_lake_stay(spark, tmp_path, bronze):
+    _, root = bronze
+    lake = str(tmp_path / "lake")
+    for year in (2024, 2025):
+        jobs.refresh_years(spark, root, years=[year], lake=lake)
+    both = jobs.refresh_years(spark, root, lake=str(tmp_path / "other"))
+    assert sorted(gold.read_gold(Lake(lake), spark).collect()) == sorted(both.collect())
+    assert {r[0] for r in ingest.read_silver(Lake(lake), spark).select("source_year").distinct().collect()} == {2024, 2025}
+
+
+def test_years_without_rows_are_emptied_only_if_they_held_some(spark, tmp_path, bronze):
+    _, root = bronze
+    tables, lake = load_tables(spark, root), Lake(str(tmp_path / "lake"))
+    gold.write_gold(gold.gold_from_lines(tables, [2024, 2025]), lake, [2024, 2025])
+    gold.write_gold(gold.gold_from_lines(tables, [2025]), lake, [2024, 2025, 3000])
+    assert {r.source_year for r in gold.read_gold(lake, spark).collect()} == {2025}
+    assert not (tmp_path / "lake" / "gold" / "source_year=3000").exists()
+
+
+def test_year_to_date_growth_compares_the_same_months(spark):
+    lines = [
+        (2024, 1, "SP", 100, 1), (2024, 2, "SP", 100, 1), (2024, 3, "SP", 999, 1), (2024, 1, "RJ", 50, 1),
+        (2025, 1, "SP", 150, 2), (2025, 2, "AM", 7, 1), (2025, 13, "SP", 999, 1), (2023, 1, "SP", 999, 1),
+    ]
+    weighted = spark.createDataFrame(lines, "co_ano int, co_mes int, sg_uf_ncm string, vl_fob bigint, mult bigint")
+    rows = year_to_date_state_growth(weighted).orderBy("state").collect()
+    assert [tuple(r) for r in rows] == [
+        (2025, 2, "AM", 7, 0, None), (2025, 2, "RJ", 0, 50, -100.0), (2025, 2, "SP", 300, 200, 50.0)
+    ]
+    assert year_to_date_state_growth(weighted.limit(0)).count() == 0

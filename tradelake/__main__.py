@@ -3,6 +3,8 @@
     python -m tradelake list
     python -m tradelake product_ranking /data/tables --show 20
     python -m tradelake state_totals /data/tables --out /data/out/state_totals
+    python -m tradelake product_series /data/tables --state RJ --code 27101921
+    python -m tradelake refresh_years /data/tables --years 2024 2025 --lake /data/lake
 
 ``--out`` writes the result as Parquet (replacing that folder); otherwise the
 first rows are printed.
@@ -16,6 +18,9 @@ import inspect
 from tradelake import jobs
 from tradelake.session import build_session
 
+# Command-line options that are passed on to the queries which take them.
+OPTIONS = ("state", "code", "years", "lake")
+
 
 def available() -> dict[str, str]:
     """Query name -> first docstring line, for every query function."""
@@ -36,6 +41,10 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     parser.add_argument("--out", help="write the result as Parquet to this folder")
     parser.add_argument("--master", help="Spark master, e.g. local[8]")
+    parser.add_argument("--state", help="state to report on")
+    parser.add_argument("--code", help="product code to report on")
+    parser.add_argument("--years", type=int, nargs="+", help="years to load or refresh; others stay as they are")
+    parser.add_argument("--lake", help="folder of the silver and gold tables to write")
     args = parser.parse_args(argv)
 
     queries = available()
@@ -45,8 +54,13 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.query not in queries or not args.tables_dir:
         parser.error("give a query from 'list' and a tables folder")
+    query = getattr(jobs, args.query)
+    given = {name: getattr(args, name) for name in OPTIONS if getattr(args, name) is not None}
+    unknown = sorted(given.keys() - inspect.signature(query).parameters.keys())
+    if unknown:
+        parser.error(f"{args.query} does not take --{', --'.join(unknown)}")
     spark = build_session(f"tradelake-{args.query}", master=args.master)
-    result = getattr(jobs, args.query)(spark, args.tables_dir)
+    result = query(spark, args.tables_dir, **given)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

@@ -2,11 +2,11 @@
 
 ``tables_dir`` holds the input tables as ``<name>.parquet``. Read-only
 queries return a lazy DataFrame. Jobs that write (silver, gold, streams)
-write into a new lake folder under the session's checkpoint folder and
-return what they wrote, read back from that lake.
+write into the lake folder given as ``lake``, or else into a new one under the
+session's checkpoint folder, and return what they wrote, read back from it.
 
-Parameters the queries take (state, product code, year lists) keep the
-defaults used for the published charts: state 'SP', product '30043929'.
+``state`` and ``code`` default to those of the published charts: state 'SP',
+product '30043929'. ``years`` defaults to every landed year.
 """
 
 from __future__ import annotations
@@ -38,8 +38,8 @@ def _weighted(t: TradeTables) -> DataFrame:
     return silver.weighted_lines(_current(t), _dim(t), t.nomenclature_is_small)
 
 
-def _lake(spark: SparkSession, purpose: str) -> Lake:
-    return Lake(new_work_dir(spark, purpose))
+def _lake(spark: SparkSession, purpose: str, root: str | None = None) -> Lake:
+    return Lake(root or new_work_dir(spark, purpose))
 
 
 def _latest_landed_year(t: TradeTables) -> int:
@@ -166,9 +166,11 @@ def partial_year_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- rankings -------------------------------------------------------------
 
 
-def product_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """SP's products ranked by yearly import value in millions."""
-    return ranking.product_ranking(_weighted(load_tables(spark, tables_dir)), DEFAULT_STATE)
+def product_ranking(
+    spark: SparkSession, tables_dir: str, state: str = DEFAULT_STATE
+) -> DataFrame:
+    """A state's products ranked by yearly import value in millions."""
+    return ranking.product_ranking(_weighted(load_tables(spark, tables_dir)), state)
 
 
 def product_ranking_all_states(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,19 +178,25 @@ def product_ranking_all_states(spark: SparkSession, tables_dir: str) -> DataFram
     return ranking.product_ranking_all_states(_weighted(load_tables(spark, tables_dir)))
 
 
-def top_products_sp(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """SP's ten largest products of each year."""
-    return ranking.top_products(product_ranking(spark, tables_dir), 10)
+def top_products_sp(
+    spark: SparkSession, tables_dir: str, state: str = DEFAULT_STATE
+) -> DataFrame:
+    """A state's ten largest products of each year."""
+    return ranking.top_products(product_ranking(spark, tables_dir, state), 10)
 
 
-def product_rank_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Position and share of product 30043929 in SP's yearly ranking."""
-    return ranking.product_rank_history(product_ranking(spark, tables_dir), DEFAULT_CODE)
+def product_rank_history(
+    spark: SparkSession, tables_dir: str, code: str = DEFAULT_CODE, state: str = DEFAULT_STATE
+) -> DataFrame:
+    """Position and share of one product in a state's yearly ranking."""
+    return ranking.product_rank_history(product_ranking(spark, tables_dir, state), code)
 
 
-def rank_climbers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """SP products that moved up the ranking from one year to the next."""
-    return ranking.rank_climbers(product_ranking(spark, tables_dir))
+def rank_climbers(
+    spark: SparkSession, tables_dir: str, state: str = DEFAULT_STATE
+) -> DataFrame:
+    """A state's products that moved up the ranking from one year to the next."""
+    return ranking.rank_climbers(product_ranking(spark, tables_dir, state))
 
 
 # --- state and country totals ---------------------------------------------
@@ -229,9 +237,11 @@ def monthly_state_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return totals.monthly_state_totals(_weighted(load_tables(spark, tables_dir)))
 
 
-def product_state_share(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each state's share of product 30043929's yearly import value."""
-    return totals.product_state_share(_weighted(load_tables(spark, tables_dir)), DEFAULT_CODE)
+def product_state_share(
+    spark: SparkSession, tables_dir: str, code: str = DEFAULT_CODE
+) -> DataFrame:
+    """Each state's share of one product's yearly import value."""
+    return totals.product_state_share(_weighted(load_tables(spark, tables_dir)), code)
 
 
 def year_to_date_state_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -257,32 +267,42 @@ def approx_distinct_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- series ---------------------------------------------------------------
 
 
-def product_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Yearly value of product 30043929 imported by SP, in millions."""
+def product_series(
+    spark: SparkSession, tables_dir: str, code: str = DEFAULT_CODE, state: str = DEFAULT_STATE
+) -> DataFrame:
+    """Yearly value of one product imported by a state, in millions."""
     w = _weighted(load_tables(spark, tables_dir))
-    return series.product_series(w, DEFAULT_CODE, DEFAULT_STATE)
+    return series.product_series(w, code, state)
 
 
-def product_monthly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Monthly import value of product 30043929 in SP, in millions."""
+def product_monthly_series(
+    spark: SparkSession, tables_dir: str, code: str = DEFAULT_CODE, state: str = DEFAULT_STATE
+) -> DataFrame:
+    """Monthly import value of one product in a state, in millions."""
     w = _weighted(load_tables(spark, tables_dir))
-    return series.product_monthly_series(w, DEFAULT_CODE, DEFAULT_STATE)
+    return series.product_monthly_series(w, code, state)
 
 
-def product_series_by_code(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Yearly series and growth of every product of SP."""
-    return series.product_series_by_code(_weighted(load_tables(spark, tables_dir)), DEFAULT_STATE)
+def product_series_by_code(
+    spark: SparkSession, tables_dir: str, state: str = DEFAULT_STATE
+) -> DataFrame:
+    """Yearly series and growth of every product of a state."""
+    return series.product_series_by_code(_weighted(load_tables(spark, tables_dir)), state)
 
 
-def product_series_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Chart data for product 30043929 in SP: labels, growth, year span."""
-    return series.product_series_chart(product_series(spark, tables_dir))
+def product_series_chart(
+    spark: SparkSession, tables_dir: str, code: str = DEFAULT_CODE, state: str = DEFAULT_STATE
+) -> DataFrame:
+    """Chart data for one product in a state: labels, growth, year span."""
+    return series.product_series_chart(product_series(spark, tables_dir, code, state))
 
 
-def year_span_caption(spark: SparkSession, tables_dir: str) -> DataFrame:
+def year_span_caption(
+    spark: SparkSession, tables_dir: str, code: str = DEFAULT_CODE, state: str = DEFAULT_STATE
+) -> DataFrame:
     """Year-span captions of the state chart and the product chart."""
     w = _weighted(load_tables(spark, tables_dir))
-    return series.chart_year_spans(w, DEFAULT_CODE, DEFAULT_STATE)
+    return series.chart_year_spans(w, code, state)
 
 
 def product_series_silver_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -295,16 +315,20 @@ def product_series_silver_check(spark: SparkSession, tables_dir: str) -> DataFra
 # --- loads and refreshes (write a lake) ------------------------------------
 
 
-def ingest_years_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load every landed year into a new silver table; return its rows."""
+def ingest_years_to_silver(
+    spark: SparkSession, tables_dir: str, years: list[int] | None = None, lake: str | None = None
+) -> DataFrame:
+    """Load years into silver, replacing only those; return its rows."""
     t = load_tables(spark, tables_dir)
-    return ingest.ingest_years(t, _lake(spark, "ingest"))
+    return ingest.ingest_years(t, _lake(spark, "ingest", lake), years)
 
 
-def catchup_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+def catchup_backfill(
+    spark: SparkSession, tables_dir: str, lake: str | None = None
+) -> DataFrame:
     """Backfill silver one year per run from 2015 to the last landed year."""
     t = load_tables(spark, tables_dir)
-    return ingest.catchup_backfill(t, _lake(spark, "backfill"))
+    return ingest.catchup_backfill(t, _lake(spark, "backfill", lake))
 
 
 def ingest_year_and_trigger(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -313,16 +337,20 @@ def ingest_year_and_trigger(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.ingest_year_and_trigger(t, _lake(spark, "yearly"), _latest_landed_year(t))
 
 
-def refresh_gold_for_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild SP's gold ranking for every year the requests resolve to."""
+def refresh_gold_for_runs(
+    spark: SparkSession, tables_dir: str, state: str = DEFAULT_STATE, lake: str | None = None
+) -> DataFrame:
+    """Rebuild a state's gold ranking for every year the requests resolve to."""
     t = load_tables(spark, tables_dir)
-    return gold_plans.refresh_gold_for_runs(t, _lake(spark, "gold-runs"), DEFAULT_STATE)
+    return gold_plans.refresh_gold_for_runs(t, _lake(spark, "gold-runs", lake), state)
 
 
-def refresh_years(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild silver and SP's gold ranking for every landed year."""
+def refresh_years(
+    spark: SparkSession, tables_dir: str, years: list[int] | None = None, state: str = DEFAULT_STATE, lake: str | None = None
+) -> DataFrame:
+    """Rebuild silver and a state's gold ranking, replacing only the given years."""
     t = load_tables(spark, tables_dir)
-    return gold_plans.refresh_years(t, _lake(spark, "refresh"), None, DEFAULT_STATE)
+    return gold_plans.refresh_years(t, _lake(spark, "refresh", lake), years, state)
 
 
 # --- recompute requests ---------------------------------------------------

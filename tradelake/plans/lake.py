@@ -110,7 +110,7 @@ def write_year_partitions(
     """Replace the ``years`` partitions of a table with the rows of ``df``.
 
     ``df`` must only hold rows of those years. Other partitions are not
-    touched; a requested year without rows ends as an empty partition.
+    touched; a requested year without rows ends without rows.
 
     The years that received rows are observed during the write itself (a
     set of at most one value per year, so a retried task cannot distort
@@ -129,11 +129,12 @@ def write_year_partitions(
         .partitionBy(PARTITION)
         .parquet(path)
     )
-    empty_years = set(years) - set(written.get["years"])
-    if empty_years:
-        inner = T.StructType([f for f in schema.fields if f.name != PARTITION])
-        for year in sorted(empty_years):
-            log.info("year %s has no rows; writing an empty partition", year)
-            spark.createDataFrame([], inner).write.mode("overwrite").parquet(
-                f"{path}/{PARTITION}={year}"
-            )
+    without_rows = sorted(set(years) - set(written.get["years"]))
+    if not without_rows:
+        return
+    # only years that still hold rows need a write of their own
+    stale = read_partitioned(spark, path, schema).where(F.col(PARTITION).isin(without_rows))
+    inner = T.StructType([f for f in schema.fields if f.name != PARTITION])
+    for row in stale.select(PARTITION).distinct().collect():
+        log.info("year %s has no rows any more; emptying its partition", row[PARTITION])
+        spark.createDataFrame([], inner).write.mode("overwrite").parquet(f"{path}/{PARTITION}={row[PARTITION]}")

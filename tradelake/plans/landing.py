@@ -5,7 +5,8 @@ A bronze folder holds the same tables the jobs read: ``import_rows.parquet``
 ``landed_files.parquet`` (the log of attempts). Landing a file appends its
 lines under a new landing id and then appends one log row; the log row is
 what makes the lines current, so a landing that fails half-way leaves lines
-no job reads. A file that cannot be read is logged as a failed attempt.
+no job reads. A file that cannot be found, lacks a column or holds a malformed
+value is logged as a failed attempt.
 
 Partitioning lines by landing lets every job that joins lines to the
 current landings prune whole partitions at scan time.
@@ -17,7 +18,9 @@ import logging
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -29,6 +32,7 @@ log = logging.getLogger(__name__)
 
 LANDED = 200
 NOT_FOUND = 404
+MALFORMED = 422
 
 
 def new_landing_id() -> int:
@@ -48,7 +52,8 @@ def land_file(
     """Land one yearly CSV file; return its landing id.
 
     The lines are written first (appended under ``landing_id=<id>``), the
-    log row last. An unreadable file is logged with status 404 and raises.
+    log row last. A file that cannot be found is logged with status 404, one
+    with a missing column or a malformed value with 422; both raise.
     """
     landing_id = new_landing_id()
     name = path.rstrip("/").split("/")[-1]
@@ -58,6 +63,9 @@ def land_file(
     except AnalysisException:
         _log_attempt(spark, bronze_root, (landing_id, name, at, NOT_FOUND))
         raise
+    except ValueError:
+        _log_attempt(spark, bronze_root, (landing_id, name, at, MALFORMED))
+        raise
     typed = lines.select(
         *[F.col(c) if c in lines.columns else F.lit(None).alias(c) for c in schemas.RECORD_COLUMNS],
         F.col("source_file"),
@@ -65,7 +73,11 @@ def land_file(
         *[F.col(f.name).cast(f.dataType) for f in schemas.IMPORT_ROWS.fields if f.name != "landing_id"],
         F.lit(landing_id).cast("bigint").alias("landing_id"),
     )
-    typed.write.mode("append").partitionBy("landing_id").parquet(table_path(bronze_root, "import_rows"))
+    try:
+        typed.write.mode("append").partitionBy("landing_id").parquet(table_path(bronze_root, "import_rows"))
+    except (PySparkException, Py4JJavaError):
+        _log_attempt(spark, bronze_root, (landing_id, name, at, MALFORMED))
+        raise
     _log_attempt(spark, bronze_root, (landing_id, name, at, LANDED))
     log.info("landed %s as %s", name, landing_id)
     return landing_id
@@ -76,9 +88,3 @@ def land_files(
 ) -> list[int]:
     """Land several yearly files, one landing each, in the given order."""
     return [land_file(spark, p, bronze_root, landed_at) for p in paths]
-
-
-def read_bronze_lines(spark: SparkSession, bronze_root: str) -> DataFrame:
-    """The landed lines of a bronze folder, columns in table order."""
-    df = spark.read.parquet(table_path(bronze_root, "import_rows"))
-    return df.select(*schemas.IMPORT_ROWS.fieldNames())
