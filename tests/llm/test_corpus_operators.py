@@ -204,6 +204,21 @@ def test_personal_data_positions_checksums_and_masks(spark):
     assert masked[6:] == ODD_TEXTS
 
 
+def test_context_reaches_across_neighbouring_numbers(spark):
+    texts = [
+        "ssn 123-45-6789, 234-56-7890", "123-45-6789 234-56-7890 ssn", "card 12 of 34: 378282246310005",
+        "ssn" + " " * 28 + "123-45-6789, 234-56-7890", "🎉 ssn 12" + " 123-45-6789" * 5,
+    ]
+    docs = docs_of(spark, texts)
+    rows = docs.select("doc_id", spans.described(personal_data.find_personal_data(F.col("text"))).alias("s")).orderBy("doc_id")
+    id_at = lambda *starts: ",".join(f"national_id:{s}:{s + 11}" for s in starts)
+    assert [r.s for r in rows.collect()] == [
+        id_at(4, 17), id_at(0, 12), "short_card:15:30", id_at(31), id_at(9, 21, 33)
+    ]
+    masked = [r.text for r in personal_data.mask_personal_data(docs).orderBy("doc_id").collect()]
+    assert masked[0] == "ssn <NATIONAL_ID>, <NATIONAL_ID>" and masked[2] == "card 12 of 34: <SHORT_CARD>"
+
+
 def test_secrets_are_found_through_their_trigrams(spark):
     assert secret_scan.trigram_query("AKIA[A-Z]+") == {frozenset({"aki", "kia"})}
     assert secret_scan.trigram_query("(?:secret|token)=x") == {

@@ -59,6 +59,11 @@ class Kind:
     score: float = 1.0
     context: str = ""
 
+    def pieces(self, text: Column) -> Column:
+        """The text cut at the matches, with what the score of each depends on."""
+        cut = spans.pieces(text, self.pattern)
+        return cut if self.score >= 0.5 else spans.with_surroundings(cut, self.valid)
+
     def accept(self, piece: Column) -> Column:
         if self.score >= 0.5:
             return self.valid(piece["found"])
@@ -102,7 +107,7 @@ def find_personal_data(text: Column) -> Column:
         *[
             F.when(
                 text.rlike(kind.pattern),
-                spans.spans(spans.pieces(text, kind.pattern), kind.accept, kind.name, i),
+                spans.spans(kind.pieces(text), kind.accept, kind.name, i),
             ).otherwise(none)
             for i, kind in enumerate(KINDS)
         ]
@@ -122,7 +127,7 @@ def mask_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
             text,
             F.when(
                 value.rlike(kind.pattern),
-                spans.masked(spans.pieces(value, kind.pattern), kind.accept, f"<{kind.name.upper()}>"),
+                spans.masked(kind.pieces(value), kind.accept, f"<{kind.name.upper()}>"),
             ).otherwise(value),
         )
     return docs

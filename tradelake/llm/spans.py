@@ -16,23 +16,48 @@ NEARBY = 40
 
 
 def pieces(text: Column, pattern: str) -> Column:
-    """The text cut at its matches: structs (gap, found, before, after), in order.
+    """The text cut at its matches: structs (gap, found), in order.
 
-    `gap` is the text since the last match, `before` and `after` are up to
-    NEARBY characters around the match. The last piece holds the rest of the
-    text and has a null `found`.
+    `gap` is the text since the last match. The last piece holds the rest of
+    the text and has a null `found`.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.split(text, pattern, -1)
-    cut = F.arrays_zip(gaps.alias("gap"), found.alias("found"), F.slice(gaps, 2, F.size(gaps)).alias("next"))
-    return F.transform(
-        cut,
-        lambda p: F.struct(
-            p["gap"].alias("gap"),
-            p["found"].alias("found"),
-            F.right(p["gap"], F.lit(NEARBY)).alias("before"),
-            F.left(F.coalesce(p["next"], F.lit("")), F.lit(NEARBY)).alias("after"),
-        ),
+    return F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("found"))
+
+
+def with_surroundings(cut: Column, wanted: Callable[[Column], Column]) -> Column:
+    """Pieces with `before` and `after`: up to NEARBY characters of the text on each side of the match.
+
+    They reach across neighbouring matches. Both are null where `wanted` does
+    not hold for the match.
+    """
+    whole = lambda p: F.concat(p["gap"], F.coalesce(p["found"], F.lit("")))
+    # every piece but the last has a character, so NEARBY pieces on each side are enough
+    before = lambda ends, p, i: F.concat(
+        F.array_join(F.slice(ends, F.greatest(i - NEARBY, F.lit(0)) + 1, F.least(i, F.lit(NEARBY))), ""), p["gap"]
+    )
+    after = lambda starts, i: F.array_join(F.slice(starts, i + 2, NEARBY), "")
+    # an array of one struct, so that its fields are computed once and not for every piece
+    once = F.array(
+        F.struct(
+            cut.alias("cut"),
+            F.transform(cut, lambda p: F.right(whole(p), F.lit(NEARBY))).alias("ends"),
+            F.transform(cut, lambda p: F.left(whole(p), F.lit(NEARBY))).alias("starts"),
+        )
+    )
+    return F.flatten(
+        F.transform(
+            once,
+            lambda o: F.transform(
+                o["cut"],
+                lambda p, i: F.struct(
+                    p["gap"].alias("gap"),
+                    p["found"].alias("found"),
+                    F.when(wanted(p["found"]), F.right(before(o["ends"], p, i), F.lit(NEARBY))).alias("before"),
+                    F.when(wanted(p["found"]), F.left(after(o["starts"], i), F.lit(NEARBY))).alias("after"),
+                ),
+            ),
+        )
     )
 
 
