@@ -169,6 +169,22 @@ def test_near_duplicates_are_linked_and_others_are_not(spark):
     assert near_duplicates.near_duplicate_classes(docs_of(spark, texts).limit(0)).count() == 0
 
 
+def test_copies_stay_linked_however_many_there_are(spark):
+    """A third of all rows are copies of one text with 3 to 5 changed words each."""
+    words, draw = prose(500, 248).split(), random.Random(5)
+    copies = []
+    for i in range(200):
+        changed = dict.fromkeys(draw.sample(range(248), draw.randint(3, 5)), f"changed{i}")
+        copies.append(" ".join(changed.get(k, w) for k, w in enumerate(words)))
+    runs = lambda t: set(zip(*[t.split()[i:] for i in range(5)]))
+    original = runs(" ".join(words))
+    alike = [i + 1 for i, t in enumerate(copies) if len(runs(t) & original) >= 0.8 * len(runs(t) | original)]
+    texts = [" ".join(words), *copies, *[prose(1000 + i, 248) for i in range(400)]]
+    found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs_of(spark, texts)).collect()}
+    assert len(alike) > 190 and sum(found[i] == 0 for i in alike) >= 0.99 * len(alike)
+    assert all(found[i] == i for i in range(201, 601))
+
+
 def test_samples_agree_as_often_as_sets_are_similar():
     weights = np.ones(weighted_samples.FEATURES, np.float32)
     words = prose(8, 400).split()

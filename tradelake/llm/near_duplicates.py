@@ -23,9 +23,11 @@ from tradelake.llm.storage import stored
 from tradelake.llm.text_arrays import mix, slices
 from tradelake.llm.weighted_samples import (
     FEATURES,
+    PLAIN_SAMPLES,
     SAMPLES,
     feature,
     inverse_frequencies,
+    plain_samples,
     sample,
     shingles,
     similarities,
@@ -33,24 +35,61 @@ from tradelake.llm.weighted_samples import (
 
 BAND_SAMPLES = 4
 SIMILARITY = 0.8
+PLAIN_BAND_SAMPLES = 3
+PLAIN_AGREEMENT = 0.6
 _PAIR_CHARS = 500_000
 
 
+def _describe(texts: pa.Array) -> pa.Array:
+    """Plain samples and distinct features (16 bits each) of every text; no samples for a text without words."""
+    samples, features = [], []
+    for _, part in slices(texts):
+        text, found, _ = shingles(part)
+        values = plain_samples(text, found, len(part))
+        samples += [row if row[0] else [] for row in values.tolist()]
+        used = np.unique(text * FEATURES + feature(found))
+        ends = np.searchsorted(used, np.arange(1, len(part)) * FEATURES)
+        features += [f.astype("<u2").tobytes() for f in np.split(used % FEATURES, ends)]
+    return pa.StructArray.from_arrays(
+        [pa.array(samples, pa.list_(pa.int64())), pa.array(features, pa.binary())], ["samples", "features"]
+    )
+
+
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many of a task's texts each feature occurs; feature -1 counts the texts."""
     counts, texts = np.zeros(FEATURES, np.int64), 0
     for batch in batches:
         texts += batch.num_rows
-        for _, part in slices(batch["text"]):
-            text, found, _ = shingles(part)
-            counts += np.bincount(np.unique(text * FEATURES + feature(found)) % FEATURES, minlength=FEATURES)
+        found = np.frombuffer(b"".join(batch["features"].to_pylist()), "<u2")
+        counts += np.bincount(found, minlength=FEATURES)
     used = np.flatnonzero(counts)
     yield pa.record_batch({"feature": np.append(used, -1), "n": np.append(counts[used], texts)})
 
 
-def shingle_weights(docs: DataFrame, text: str = "text") -> np.ndarray:
-    """Inverse document frequency of every feature over all texts; the driver gets FEATURES numbers."""
-    counted = docs.select(F.col(text).alias("text")).mapInArrow(_count_features, "feature bigint, n bigint")
+def shingle_weights(texts: DataFrame) -> np.ndarray:
+    """Inverse document frequency of every feature over texts (id, text); the driver gets FEATURES numbers.
+
+    A class of copies counts as one document, its first. Otherwise the words that
+    many copies share would lose weight, and the copies their likeness.
+    These classes come from samples in which all shingles weigh the same.
+    """
+    describe = F.arrow_udf(_describe, "struct<samples:array<bigint>,features:binary>")
+    described = texts.select("id", F.md5("text").alias("digest"), describe("text").alias("d"))
+    distinct = stored(
+        described.groupBy("digest").agg(F.min("id").alias("id"), F.first("d").alias("d")).select("id", "d.*"), "plain-samples"
+    )
+    band = lambda i: F.xxhash64(i, F.slice("samples", i * PLAIN_BAND_SAMPLES + 1, PLAIN_BAND_SAMPLES))
+    bands = F.transform(F.sequence(F.lit(0), F.lit(PLAIN_SAMPLES // PLAIN_BAND_SAMPLES - 1)), band)
+    _, pairs = _candidates(distinct.filter(F.size("samples") > 0).select("id", F.explode(bands).alias("band")))
+    side = lambda name: distinct.select(F.col("id").alias(name), F.col("samples").alias(f"samples_{name}"))
+    agreeing = F.size(F.filter(F.zip_with("samples_a", "samples_b", lambda x, y: x == y), lambda same: same))
+    alike = pairs.join(side("a").hint("merge"), "a").join(side("b").hint("merge"), "b").filter(
+        agreeing >= PLAIN_AGREEMENT * PLAIN_SAMPLES
+    )
+    copies = connected_components(alike.select("a", "b")).filter("node <> root").select(F.col("node").alias("id"))
+    counted = distinct.join(copies.hint("merge"), "id", "left_anti").select("features").mapInArrow(
+        _count_features, "feature bigint, n bigint"
+    )
     totals = counted.groupBy("feature").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(FEATURES + 1)
     counts[totals["feature"]] = totals["n"]  # -1 is the last place
@@ -89,6 +128,21 @@ def _similarity(weights):
     return F.arrow_udf(compare, "double")
 
 
+def _candidates(members: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Of (id, band): the rows of bands with several ids, and pairs (a, b) of each id with two others of its band."""
+    groups = members.groupBy("band").agg(F.count("*").alias("n"), F.min("id").alias("low")).filter("n > 1")
+    shared = stored(members.join(groups, "band"), "shared-bands")
+    ties = shared.groupBy("id").agg(F.sum("n").alias("ties"))
+    hubs = shared.join(ties, "id").groupBy("band").agg(F.max_by("id", F.struct("ties", -F.col("id"))).alias("hub"))
+    pairs = stored(
+        shared.join(hubs, "band")
+        .select("id", F.explode(F.array("low", "hub")).alias("other")).filter("id <> other")
+        .select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b")).distinct(),
+        "candidate-pairs",
+    )
+    return shared, pairs
+
+
 def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, class_id) for every row of docs; class_id is the smallest key of the row's class.
 
@@ -102,17 +156,7 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     rows = stored(texts.select("id", F.md5("text").alias("digest"), _bands(weights)("text").alias("bands")), "bands")
     distinct = stored(rows.groupBy("digest").agg(F.min("id").alias("id"), F.first("bands").alias("bands")), "distinct-texts")
 
-    members = distinct.select("id", F.explode("bands").alias("band"))
-    groups = members.groupBy("band").agg(F.count("*").alias("n"), F.min("id").alias("low")).filter("n > 1")
-    shared = stored(members.join(groups, "band"), "shared-bands")
-    ties = shared.groupBy("id").agg(F.sum("n").alias("ties"))
-    hubs = shared.join(ties, "id").groupBy("band").agg(F.max_by("id", F.struct("ties", -F.col("id"))).alias("hub"))
-    pairs = stored(
-        shared.join(hubs, "band")
-        .select("id", F.explode(F.array("low", "hub")).alias("other")).filter("id <> other")
-        .select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b")).distinct(),
-        "candidate-pairs",
-    )
+    shared, pairs = _candidates(distinct.select("id", F.explode("bands").alias("band")))
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     # a key that repeats with other texts keeps all of them
     # (always a shuffle: the candidates grow with the texts)

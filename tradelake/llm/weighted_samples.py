@@ -20,6 +20,7 @@ from tradelake.llm.text_arrays import TextArrays, mix
 SHINGLE_WORDS = 5
 FEATURES = 1 << 16
 SAMPLES = 36
+PLAIN_SAMPLES = 24
 _CHUNK = 4096
 
 
@@ -82,6 +83,16 @@ def sample(texts: list[str], weights: np.ndarray) -> np.ndarray:
     return values
 
 
+def plain_samples(text: np.ndarray, found: np.ndarray, texts: int) -> np.ndarray:
+    """PLAIN_SAMPLES values of each text's shingles, as if all weighed the same; all 0 for a text without words."""
+    result = np.zeros((texts, PLAIN_SAMPLES), np.int64)
+    starts = np.flatnonzero(np.diff(text, prepend=-1))
+    for i in range(PLAIN_SAMPLES if len(text) else 0):
+        drawn = mix(found ^ np.uint64((i + 1) * 0x9E3779B97F4A7C15 % (1 << 64))) >> np.uint64(33)
+        result[text[starts], i] = np.minimum.reduceat(drawn, starts) + np.uint64(1)
+    return result
+
+
 def similarities(left: list[str], right: list[str], weights: np.ndarray) -> np.ndarray:
     """Weighted Jaccard similarity of the texts at each place; 0 if one has no words."""
     n = len(left)
