@@ -185,6 +185,26 @@ def test_copies_stay_linked_however_many_there_are(spark):
     assert all(found[i] == i for i in range(201, 601))
 
 
+def test_no_link_within_a_band_is_missed(spark):
+    """Copies of copies: neighbours in the chain are alike, most others are not."""
+    texts = []
+    for start in range(4):
+        words = prose(700 + start, 150).split()
+        for i in range(60):
+            words[(i * 37) % 150] = f"changed{i}"
+            words[(i * 37 + 75) % 150] = f"again{i}"
+            texts.append(" ".join(words))
+    order = random.Random(9).sample(range(len(texts)), len(texts))
+    docs = docs_of(spark, [texts[i] for i in order])
+    weights = near_duplicates.shingle_weights(docs.select(F.col("doc_id").alias("id"), "text"))
+    found = {order[r.doc_id]: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    drawn = weighted_samples.sample(texts, weights).reshape(len(texts), -1, near_duplicates.BAND_SAMPLES)
+    pairs = [(a, b) for a in range(len(texts)) for b in range(a) if (drawn[a] == drawn[b]).all(axis=1).any()]
+    alike = weighted_samples.similarities([texts[a] for a, _ in pairs], [texts[b] for _, b in pairs], weights)
+    linked = [pair for pair, s in zip(pairs, alike, strict=True) if s >= near_duplicates.SIMILARITY]
+    assert len(linked) > 200 and [pair for pair in linked if found[pair[0]] != found[pair[1]]] == []
+
+
 def test_samples_agree_as_often_as_sets_are_similar():
     weights = np.ones(weighted_samples.FEATURES, np.float32)
     words = prose(8, 400).split()

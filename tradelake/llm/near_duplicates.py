@@ -2,11 +2,14 @@
 
 Texts are weighted sets of five-word shingles (see weighted_samples). Consistent
 weighted samples are joined into bands; texts that agree in a band are
-candidates. Within a band's group every text is compared with two others only:
-the one with the smallest id, and the hub, which shares the most bands with
-others and so is likely to be what the rest was copied from. A comparison is the
-exact weighted Jaccard similarity. Linked texts form classes, so a group of n
-copies needs about n comparisons. Equal texts are put together beforehand.
+candidates. A comparison is the exact weighted Jaccard similarity, and linked
+texts form classes. Within a band's group every text is first compared with two
+others: the one with the smallest id, and the hub, which shares the most bands
+with others and so is likely to be what the rest was copied from. This links
+most copies with about two comparisons each. Where a group still holds several
+classes, the texts outside its largest class are then compared with all texts
+of other classes in the group, in blocks, so that no link within a group is
+missed. Equal texts are put together beforehand.
 """
 
 from __future__ import annotations
@@ -38,6 +41,7 @@ SIMILARITY = 0.8
 PLAIN_BAND_SAMPLES = 3
 PLAIN_AGREEMENT = 0.6
 _PAIR_CHARS = 500_000
+_BLOCK = 128
 
 
 def _describe(texts: pa.Array) -> pa.Array:
@@ -133,7 +137,7 @@ def _candidates(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     groups = members.groupBy("band").agg(F.count("*").alias("n"), F.min("id").alias("low")).filter("n > 1")
     shared = stored(members.join(groups, "band"), "shared-bands")
     ties = shared.groupBy("id").agg(F.sum("n").alias("ties"))
-    hubs = shared.join(ties, "id").groupBy("band").agg(F.max_by("id", F.struct("ties", -F.col("id"))).alias("hub"))
+    hubs = shared.join(ties, "id").filter("id <> low").groupBy("band").agg(F.max_by("id", F.struct("ties", -F.col("id"))).alias("hub"))
     pairs = stored(
         shared.join(hubs, "band")
         .select("id", F.explode(F.array("low", "hub")).alias("other")).filter("id <> other")
@@ -143,6 +147,65 @@ def _candidates(members: DataFrame) -> tuple[DataFrame, DataFrame]:
     return shared, pairs
 
 
+def _links_between_classes(weights):
+    """A function from one block of a band's group to links (a, b) that join its classes."""
+
+    def find(block: pa.Table) -> pa.Table:
+        ids, outside = block["id"].to_numpy(), block["outside"].to_numpy()
+        _, of_class = np.unique(block["root"].to_numpy(), return_inverse=True)
+        parts = [(first + t, f, n) for first, part in slices(block["text"].combine_chunks()) for t, f, n in [shingles(part)]]
+        text, found, times = (np.concatenate(c) for c in zip(*parts, strict=True))
+        weight = times * weights.value[feature(found)].astype(np.float64)
+        total = np.bincount(text, weight, len(ids))
+        bounds = np.searchsorted(text, np.arange(len(ids) + 1))
+        inside = np.flatnonzero(~outside[text])
+        text_in, found_in, weight_in = text[inside], found[inside], weight[inside]
+        links = []
+        for i in np.flatnonzero(outside):
+            other = ~outside & (of_class != of_class[i])
+            own, own_weight = found[bounds[i] : bounds[i + 1]], weight[bounds[i] : bounds[i + 1]]
+            if not other.any() or not len(own):
+                continue
+            at = np.minimum(np.searchsorted(own, found_in), len(own) - 1)
+            hit = np.flatnonzero(own[at] == found_in)
+            common = np.bincount(text_in[hit], np.minimum(own_weight[at[hit]], weight_in[hit]), len(ids))
+            for j in np.flatnonzero(other & (common >= SIMILARITY * (total + total[i] - common))):
+                if of_class[j] != of_class[i]:
+                    links.append((ids[i], ids[j]))
+                    of_class[of_class == of_class[j]] = of_class[i]
+        a, b = zip(*links, strict=True) if links else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return find
+
+
+def _join_classes(roots: DataFrame, shared: DataFrame, texts: DataFrame, weights) -> DataFrame:
+    """roots (node, root) after all classes that meet in a band's group have been compared there.
+
+    Groups of up to three texts need no more comparisons than those with two partners.
+    """
+    rooted = shared.filter("n > 3").join(roots.hint("merge"), F.col("id") == F.col("node"), "left").select(
+        "band", "id", "n", F.coalesce("root", "id").alias("root")
+    )
+    classes = rooted.groupBy("band", "root").agg(F.count("*").alias("size")).groupBy("band").agg(
+        F.max_by("root", F.struct("size", "root")).alias("main"), (F.sum("size") - F.max("size")).alias("rest")
+    )
+    left = stored(rooted.join(classes.filter("rest > 0"), "band"), "open-groups")
+    if left.isEmpty():
+        return roots
+    blocks = lambda n: F.ceil(F.col(n) / _BLOCK).cast("int")
+    own = lambda n: F.pmod(F.xxhash64("id"), blocks(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), blocks(n) - 1))
+    columns = ["band", "id", "root"]
+    dealt = left.select(*columns, F.lit(False).alias("outside"), own("n").alias("x"), every("rest").alias("y")).union(
+        left.filter("root <> main").select(*columns, F.lit(True), every("n"), own("rest"))
+    )
+    found = dealt.join(texts.hint("merge"), "id").groupBy("band", "x", "y").applyInArrow(
+        _links_between_classes(weights), "a bigint, b bigint"
+    )
+    return connected_components(roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(found))
+
+
 def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, class_id) for every row of docs; class_id is the smallest key of the row's class.
 
@@ -163,7 +226,7 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     compared = stored(texts.join(wanted.hint("merge"), "id").distinct(), "candidate-texts")
     side = lambda name: compared.select(F.col("id").alias(name), F.col("text").alias(f"text_{name}"))
     links = pairs.join(side("a"), "a").join(side("b"), "b").filter(_similarity(weights)("text_a", "text_b") >= SIMILARITY)
-    roots = connected_components(links.select("a", "b"))
+    roots = _join_classes(connected_components(links.select("a", "b")), shared, compared, weights)
     classes = distinct.select("digest", "id").join(roots, F.col("id") == F.col("node"), "left")
     return rows.join(classes.select("digest", F.coalesce("root", "id").alias("class_id")), "digest").select(
         F.col("id").alias(key), "class_id"
