@@ -8,7 +8,7 @@ from datetime import date, datetime
 
 import duckdb
 
-TABLES = ["import_rows", "landed_files", "ncm_codes", "run_requests", "roster_payloads"]
+TABLES = ["import_rows", "landed_files", "ncm_codes", "nomenclature_history", "run_requests", "roster_payloads"]
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -44,6 +44,7 @@ def write_tables(spark, folder: str, **tables) -> str:
         "import_rows": schemas.IMPORT_ROWS,
         "landed_files": schemas.LANDED_FILES,
         "ncm_codes": schemas.NCM_CODES,
+        "nomenclature_history": schemas.NOMENCLATURE_HISTORY,
         "run_requests": schemas.RUN_REQUESTS,
         "roster_payloads": schemas.ROSTER_PAYLOADS,
     }

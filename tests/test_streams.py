@@ -207,3 +207,21 @@ def test_streams_see_lines_that_land_after_their_first_run(spark, workdir):
     assert sorted((r.source_year, r.value_usd) for r in silver.collect()) == [(2019, 250), (2020, 500)]
     totals = landing_stream.state_totals_stream(tables, totals_lake, source)
     assert collect_sorted(totals, ["year", "state", "total_usd"]) == [(2019, "SP", 2.5e-7), (2020, "SP", 5e-7)]
+
+
+def test_requests_after_a_new_landing_use_its_lines(spark, workdir):
+    folder = write_tables(spark, f"{workdir}/tables", import_rows=LINES[1:3], landed_files=[ARRIVALS[0]], ncm_codes=NCM)
+    tables, source, lake = load_tables(spark, folder), f"{workdir}/requests", Lake(f"{workdir}/lake")
+    at = _ts("2020-12-31")
+    requests = [(n, f"run{n}", "manual", at, at, '{"target_year": 2019}', "queued") for n in (1, 2)]
+
+    def serve(n):
+        _feed(spark, source, requests, schemas.RUN_REQUESTS, n, n + 1)
+        return [(r.ncm_code, r.total_usd) for r in run_stream.run_trigger_stream(tables, lake, "SP", source).collect()]
+
+    assert serve(0) == [("30043929", 1e-4)]
+    _land(spark, tables, [line("IMP_2019.csv", 13, vl_fob=5_000_000)])
+    spark.createDataFrame([landing(13, 2019, "2025-02-01 00:00:00")], schemas.LANDED_FILES).write.mode("append").parquet(
+        f"{folder}/landed_files.parquet"
+    )
+    assert serve(1) == [("30043929", 5.0)]

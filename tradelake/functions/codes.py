@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,6 +31,12 @@ def file_year(file_name: str | Column) -> Column:
     return F.when(digits != "", digits.cast("int"))
 
 
+def year_in_name(file_name: str) -> int | None:
+    """``file_year`` for a name at hand."""
+    found = re.search(FILE_YEAR_PATTERN, file_name)
+    return int(found[1]) if found else None
+
+
 def file_name_for_year(year: int) -> str:
     """Name of the landed file that holds one calendar year."""
     return f"IMP_{int(year)}.csv"

@@ -13,9 +13,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradelake.operators import ranking, releases, roster, runs, series, silver, totals
+from tradelake.operators import (
+    dated_nomenclature,
+    levels,
+    ranking,
+    releases,
+    roster,
+    runs,
+    series,
+    silver,
+    totals,
+    trends,
+)
 from tradelake.plans import gold as gold_plans
-from tradelake.plans import ingest
+from tradelake.plans import ingest, product_sketches
 from tradelake.plans.lake import Lake
 from tradelake.session import new_work_dir
 from tradelake.sources import landings, nomenclature
@@ -135,6 +146,17 @@ def nomenclature_key_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nomenclature.nomenclature_key_check(load_tables(spark, tables_dir).ncm_codes)
 
 
+def nomenclature_validity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each product code was listed, and with which description."""
+    return dated_nomenclature.nomenclature_validity(load_tables(spark, tables_dir).nomenclature_history)
+
+
+def nomenclature_level_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly import value per chapter, heading, subheading and product."""
+    t = load_tables(spark, tables_dir)
+    return levels.nomenclature_level_totals(_weighted(t), t.ncm_codes, t.nomenclature_is_small)
+
+
 # --- silver ---------------------------------------------------------------
 
 
@@ -144,6 +166,12 @@ def silver_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return silver.silver_rows(_current(t), _dim(t), t.nomenclature_is_small)
 
 
+def silver_with_dated_nomenclature(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver rows described by the nomenclature in force in their month."""
+    t = load_tables(spark, tables_dir)
+    return dated_nomenclature.silver_with_dated_nomenclature(_current(t), t.nomenclature_history)
+
+
 def silver_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file year: lines, rejects, silver rows and values of the load."""
     t = load_tables(spark, tables_dir)
@@ -199,6 +227,25 @@ def rank_climbers(
     return ranking.rank_climbers(product_ranking(spark, tables_dir, state))
 
 
+def trailing_year_ranking(
+    spark: SparkSession, tables_dir: str, state: str = DEFAULT_STATE
+) -> DataFrame:
+    """A state's products ranked over the twelve months up to each month."""
+    return trends.trailing_year_ranking(_weighted(load_tables(spark, tables_dir)), state)
+
+
+def import_surges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products with a far larger share of a state's imports than ever before."""
+    return trends.import_surges(product_ranking_all_states(spark, tables_dir))
+
+
+def product_growth_drivers(
+    spark: SparkSession, tables_dir: str, state: str = DEFAULT_STATE, from_year: int = 2024, to_year: int = 2025
+) -> DataFrame:
+    """What changed a state's imports between two years: products, volume, price."""
+    return trends.product_growth_drivers(_current(load_tables(spark, tables_dir)), state, from_year, to_year)
+
+
 # --- state and country totals ---------------------------------------------
 
 
@@ -264,6 +311,13 @@ def approx_distinct_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return totals.approx_distinct_codes(_current(load_tables(spark, tables_dir)))
 
 
+def distinct_products_by_span(
+    spark: SparkSession, tables_dir: str, lake: str | None = None
+) -> DataFrame:
+    """Estimated distinct products per state over every span of years, from stored sketches."""
+    return product_sketches.distinct_products_by_span(load_tables(spark, tables_dir), _lake(spark, "sketches", lake))
+
+
 # --- series ---------------------------------------------------------------
 
 

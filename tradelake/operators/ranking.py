@@ -179,9 +179,9 @@ SP_RANKING_CTES = _ranking_sql("WHERE state = 'SP'", "year", "'SP'")
 
 PRODUCT_RANKING_SQL = f"{SP_RANKING_CTES} SELECT * FROM ranking"
 
-PRODUCT_RANKING_ALL_STATES_SQL = (
-    _ranking_sql("", "year, state", "state") + " SELECT * FROM ranking"
-)
+PRODUCT_RANKING_ALL_STATES_CTES = _ranking_sql("", "year, state", "state")
+
+PRODUCT_RANKING_ALL_STATES_SQL = f"{PRODUCT_RANKING_ALL_STATES_CTES} SELECT * FROM ranking"
 
 TOP_PRODUCTS_SP_SQL = f"{SP_RANKING_CTES} SELECT * FROM ranking WHERE position <= 10"
 

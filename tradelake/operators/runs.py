@@ -2,29 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tradelake.functions.json_payloads import resolve_target_year
 
 
-def run_year_resolution(run_requests: DataFrame) -> DataFrame:
+def run_year_resolution(run_requests: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Per request: the target year from conf, else the interval's year.
 
     source is 'conf', 'interval' or 'invalid' (year NULL: the request cannot
-    be served).
+    be served). ``keep`` names further columns of the requests to return.
     """
     return run_requests.select(
         "dag_run_id",
         "run_type",
         "state",
         resolve_target_year("conf", "data_interval_start").alias("_r"),
-    ).select("dag_run_id", "run_type", "state", "_r.year", "_r.source")
-
-
-def resolved_years(resolution: DataFrame) -> DataFrame:
-    """The distinct years that requests resolve to."""
-    return resolution.where(F.col("year").isNotNull()).select("year").distinct()
+        *keep,
+    ).select("dag_run_id", "run_type", "state", "_r.year", "_r.source", *keep)
 
 
 # DuckDB SQL over run_requests stating each request's resolved year.

@@ -15,6 +15,8 @@ aggregation. Results are identical to aggregating the silver rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,18 +45,25 @@ def kept_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("vl_fob") > 0)
 
 
-def silver_rows(lines: DataFrame, dim: DataFrame, small_dim: bool | None = None) -> DataFrame:
+def silver_rows(
+    lines: DataFrame, dim: DataFrame, small_dim: bool | None = None, also_on: Sequence[str] = ()
+) -> DataFrame:
     """Silver rows of the given landed lines.
 
     ``dim`` is the product dimension (ncm_code, ncm_description). One row per
     kept line and matching record; NULL description when none matches.
-    ``small_dim`` is the broadcast decision for the dimension.
+    ``small_dim`` is the broadcast decision for the dimension. ``also_on``
+    names further columns that a line and its record share; they are kept.
     """
+    shared = [F.col(c).alias(f"_{c}") for c in also_on]
     d = broadcast_if_bounded(
-        dim.select(F.col("ncm_code").alias("_code"), "ncm_description"), DIMENSION_ROWS, small_dim
+        dim.select(F.col("ncm_code").alias("_code"), "ncm_description", *shared), DIMENSION_ROWS, small_dim
     )
     kept = kept_lines(lines)
-    joined = kept.join(d, kept["co_ncm"] == d["_code"], "left")
+    match = kept["co_ncm"] == d["_code"]
+    for c in also_on:
+        match &= kept[c] == d[f"_{c}"]
+    joined = kept.join(d, match, "left")
     return joined.select(
         file_year("source_file").alias("source_year"),
         F.col("co_ano").alias("year"),
@@ -65,6 +74,7 @@ def silver_rows(lines: DataFrame, dim: DataFrame, small_dim: bool | None = None)
         F.lit(FLOW_TYPE).alias("flow_type"),
         F.col("co_ncm").alias("ncm_code"),
         F.col("ncm_description"),
+        *also_on,
     )
 
 

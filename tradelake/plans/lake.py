@@ -49,6 +49,10 @@ class Lake:
 
     root: str
 
+    @property
+    def bronze(self) -> str:
+        return f"{self.root}/bronze"
+
     @property
     def silver(self) -> str:
         return f"{self.root}/silver"
@@ -65,6 +69,10 @@ class Lake:
     def repeated_codes(self) -> str:
         return f"{self.root}/repeated_codes"
 
+    @property
+    def product_sketches(self) -> str:
+        return f"{self.root}/product_sketches"
+
     @property
     def requests(self) -> str:
         return f"{self.root}/requests"

@@ -58,6 +58,9 @@ NCM_CODES = T.StructType(
     ]
 )
 
+# Dated snapshots of the nomenclature, one row per record and snapshot.
+NOMENCLATURE_HISTORY = T.StructType([T.StructField("snapshot_date", T.DateType()), *NCM_CODES.fields])
+
 RUN_REQUESTS = T.StructType(
     [
         T.StructField("dag_run_id", T.LongType()),

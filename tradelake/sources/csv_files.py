@@ -5,24 +5,29 @@ row and quoted fields. Columns are read as text and chosen by header name,
 then cast: type inference would turn ``01012100`` into ``1012100`` and a
 positional schema would silently misalign files whose columns moved.
 ``enforceSchema=False`` makes differing headers within one read an error.
+
+An empty field is NULL and a quoted empty one is empty text. Spark reads both
+as NULL, so quoted ones are read as a character that Latin-1 cannot hold and
+turned into empty text afterwards. ``write_landed_csv`` writes the same format.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.functions.codes import file_name_for_year, file_year
 from tradelake.schemas import RECORD_COLUMNS
 
-CSV_OPTIONS = {
-    "sep": ";",
-    "header": "true",
-    "encoding": "ISO-8859-1",
-    "quote": '"',
-    "escape": '"',
-    "enforceSchema": "false",
-    "mode": "FAILFAST",
+FORMAT = {"sep": ";", "header": "true", "encoding": "ISO-8859-1", "quote": '"', "escape": '"'}
+# Stands for a quoted empty field while reading; no Latin-1 file can hold it.
+QUOTED_EMPTY = "\uffff"
+READ_OPTIONS = FORMAT | {"enforceSchema": "false", "mode": "FAILFAST", "emptyValue": QUOTED_EMPTY}
+WRITE_OPTIONS = FORMAT | {
+    "nullValue": "",
+    "emptyValue": '""',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 # Types of the record columns after casting from text.
@@ -46,8 +51,26 @@ _RECORD_TYPES = {
 REQUIRED_COLUMNS = ["co_ano", "co_mes", "co_ncm", "co_pais", "sg_uf_ncm", "vl_fob"]
 
 
+# What the error of a field with text in place of a number starts with.
+BAD_VALUE = "not a number in column"
+
+
+class MissingColumns(ValueError):
+    """A landed file lacks columns that a load needs."""
+
+
+def _text(column: Column) -> Column:
+    return F.when(column == QUOTED_EMPTY, "").otherwise(column)
+
+
+def _number(column: Column, name: str, kind: str) -> Column:
+    """The field as a number; empty is NULL, anything else that is no number fails the job."""
+    complaint = F.concat(F.lit(f"{BAD_VALUE} {name}: "), column)
+    return F.when(column != QUOTED_EMPTY, F.coalesce(column.try_cast(kind), F.raise_error(complaint).cast(kind)))
+
+
 def read_landed_csv(
-    spark: SparkSession, paths: list[str], columns: list[str] | None = None
+    spark: SparkSession, paths: list[str], columns: list[str] | None = None, line_breaks: bool = True
 ) -> DataFrame:
     """Read landed yearly CSV files into typed record columns.
 
@@ -55,26 +78,40 @@ def read_landed_csv(
     upper case). Only ``columns`` (default: every record column the files
     have, at least the required ones) are kept. ``source_file`` is the file
     name and ``file_year`` the year it names.
+
+    Quoted text may hold line breaks, so a file is read by one task. Turn
+    ``line_breaks`` off to split large files that have none.
     """
-    raw = spark.read.options(**CSV_OPTIONS).csv(paths)
+    raw = spark.read.options(**READ_OPTIONS, multiLine=line_breaks).csv(paths)
     by_lower = {c.lower(): c for c in raw.columns}
     wanted = columns or [c for c in RECORD_COLUMNS if c in by_lower or c in REQUIRED_COLUMNS]
     missing = [c for c in wanted if c not in by_lower]
     if missing:
-        raise ValueError(f"landed file lacks required columns: {missing}")
+        raise MissingColumns(f"landed file lacks required columns: {missing}")
+    fields = {c: F.col("`" + by_lower[c].replace("`", "``") + "`") for c in wanted}
     name = F.element_at(F.split(F.col("_metadata.file_name"), "/"), -1)
     return raw.select(
         *[
-            F.trim(F.col(f"`{by_lower[c]}`")).cast(_RECORD_TYPES[c]).alias(c)
-            if _RECORD_TYPES[c] != "string"
-            else F.col(f"`{by_lower[c]}`").alias(c)
-            for c in wanted
+            (_text(field) if _RECORD_TYPES[c] == "string" else _number(field, c, _RECORD_TYPES[c])).alias(c)
+            for c, field in fields.items()
         ],
         name.alias("source_file"),
         file_year(name).alias("file_year"),
     )
 
 
+def write_landed_csv(lines: DataFrame, path: str) -> None:
+    """Write the record columns of ``lines`` in the format of the published files.
+
+    ``path`` becomes a folder of parts, each with the header; it is read like
+    a single file. Characters outside Latin-1 become '?', all other text
+    survives unchanged.
+    """
+    lines.select(*[F.col(c).alias(c.upper()) for c in RECORD_COLUMNS if c in lines.columns]).write.options(
+        **WRITE_OPTIONS
+    ).csv(path)
+
+
 def read_landed_csv_each(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Read yearly files one by one and union them by column name.
 

@@ -46,8 +46,12 @@ class TradeTables:
     ``import_rows``      every line of every landing of a yearly file
     ``landed_files``     the log of landing attempts
     ``ncm_codes``        the product nomenclature snapshot
+    ``nomenclature_history``  dated snapshots of the nomenclature
     ``run_requests``     requests to recompute yearly summaries
     ``roster_payloads``  fetched JSON rosters
+
+    Tables list their files once, when first used. A job that reads after
+    new files have landed loads the tables anew.
     """
 
     spark: SparkSession
@@ -65,6 +69,10 @@ class TradeTables:
     def ncm_codes(self) -> DataFrame:
         return read_table(self.spark, self.folder, "ncm_codes", schemas.NCM_CODES)
 
+    @cached_property
+    def nomenclature_history(self) -> DataFrame:
+        return read_table(self.spark, self.folder, "nomenclature_history", schemas.NOMENCLATURE_HISTORY)
+
     @cached_property
     def run_requests(self) -> DataFrame:
         return read_table(self.spark, self.folder, "run_requests", schemas.RUN_REQUESTS)

@@ -8,7 +8,18 @@ and the distinct-code estimate (approximate by design) have no statement.
 
 from __future__ import annotations
 
-from tradelake.operators import ranking, releases, roster, runs, series, silver, totals
+from tradelake.operators import (
+    dated_nomenclature,
+    levels,
+    ranking,
+    releases,
+    roster,
+    runs,
+    series,
+    silver,
+    totals,
+    trends,
+)
 from tradelake.sources import landings, nomenclature
 
 
@@ -85,5 +96,12 @@ FROM g FULL JOIN s ON g.year = s.year
         "year_to_date_state_growth": totals.YEAR_TO_DATE_STATE_GROWTH_SQL,
         "origin_concentration": totals.ORIGIN_CONCENTRATION_SQL,
         "unit_values": silver.UNIT_VALUES_SQL,
+        "csv_files_to_silver": silver_all_years,
+        "nomenclature_validity": dated_nomenclature.NOMENCLATURE_VALIDITY_SQL,
+        "silver_with_dated_nomenclature": dated_nomenclature.SILVER_WITH_DATED_NOMENCLATURE_SQL,
+        "trailing_year_ranking": trends.TRAILING_YEAR_RANKING_SQL,
+        "nomenclature_level_totals": levels.NOMENCLATURE_LEVEL_TOTALS_SQL,
+        "import_surges": trends.IMPORT_SURGES_SQL,
+        "product_growth_drivers": trends.PRODUCT_GROWTH_DRIVERS_SQL,
         "landing_freshness": landings.LANDING_FRESHNESS_SQL,
     }

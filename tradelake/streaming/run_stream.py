@@ -18,7 +18,7 @@ from tradelake import schemas
 from tradelake.operators.runs import run_year_resolution
 from tradelake.plans.gold import gold_from_lines, read_gold, write_gold
 from tradelake.plans.lake import PARTITION, Lake, ensure_table
-from tradelake.sources.tables import TradeTables, stream_source
+from tradelake.sources.tables import TradeTables, load_tables, stream_source
 
 log = logging.getLogger(__name__)
 
@@ -41,9 +41,7 @@ def run_trigger_stream(
     """Serve the available requests; return the gold rows of served years."""
 
     def serve(batch: DataFrame, batch_id: int) -> None:
-        resolved = run_year_resolution(batch).join(
-            batch.select("dag_run_id", "logical_date", "conf"), "dag_run_id"
-        ).cache()
+        resolved = run_year_resolution(batch, keep=["logical_date", "conf"])
         rejected = resolved.where(F.col("year").isNull()).select(
             F.lit(batch_id).alias("batch_id"), "dag_run_id", "source", "logical_date", "conf"
         )
@@ -53,14 +51,12 @@ def run_trigger_stream(
             .partitionBy("batch_id")
             .parquet(lake.rejected_requests)
         )
-        years = sorted(
-            r["year"]
-            for r in resolved.where(F.col("year").isNotNull()).select("year").distinct().collect()
-        )
-        resolved.unpersist()
+        years = sorted(r["year"] for r in resolved.where(F.col("year").isNotNull()).select("year").distinct().collect())
         if years:
             log.info("batch %s rebuilds gold for %s", batch_id, years)
-            write_gold(gold_from_lines(tables, years, state), lake, years)
+            # files may have landed since the last batch
+            now = load_tables(tables.spark, tables.folder)
+            write_gold(gold_from_lines(now, years, state), lake, years)
 
     ensure_table(tables.spark, lake.gold, schemas.GOLD, PARTITION)
     events = request_events(
