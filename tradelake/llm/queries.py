@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 
 from tradelake.llm import (
     context_packing,
+    filter_audit,
     language_profiles,
     near_duplicates,
     personal_data,
+    phrase_mining,
     quality_ranking,
     quality_rules,
     secret_scan,
     sentencepiece_bpe,
+    simhash_links,
     spans,
 )
 from tradelake.sources.tables import table_path
@@ -125,3 +128,19 @@ def packed_documents(spark: SparkSession, tables_dir: str, tokenizer_path: str |
 def document_duplicate_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The class of near duplicates that every document belongs to."""
     return near_duplicates.near_duplicate_classes(_documents(spark, tables_dir))
+
+
+def document_fingerprint_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SimHash fingerprint of every document and the smallest id it is linked to."""
+    return simhash_links.fingerprint_components(_documents(spark, tables_dir))
+
+
+def document_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest collocations of every language."""
+    return phrase_mining.collocations(_documents(spark, tables_dir))
+
+
+def document_filter_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters remove from each language in every order they can run in."""
+    labels = spark.read.parquet(table_path(tables_dir, "labels"))
+    return filter_audit.audit_orders(filter_audit.failure_counts(_documents(spark, tables_dir), labels))
