@@ -172,18 +172,18 @@ def test_collocations_equal_counting_everything(spark, held):
 
 def test_spilled_subtrees_add_up():
     rng = random.Random(5)
-    trie, want, got = phrase_mining.PhraseTrie(most=100, burst=10), Counter(), Counter()
+    trie, want, got = phrase_mining.PhraseTrie(burst=10), Counter(), Counter()
     for _ in range(300):
-        words = [rng.choice([b"a", b"b", b"c", b"d"]) for _ in range(12)]
-        want.update((b" ".join(words[i : i + k]), "en") for k in (3, 4, 5) for i in range(13 - k))
-        trie.add("en", words, range(3, 6), lambda i: 12 - i)
-        if trie.size > trie.most:
+        ids = tuple(rng.choices(range(1, 5), k=12))
+        want.update((ids[i : i + k], "en") for k in (3, 4, 5) for i in range(13 - k))
+        trie.add("en", ids)
+        if trie.size > 100:
             for lang, run in trie.spill(50):
                 assert run == sorted(run)
                 got.update({(p, lang): n for p, n in run})
-    for lang, run in trie.spill(0):
+    for lang, run in trie.spill():
         got.update({(p, lang): n for p, n in run})
-    assert got == want and not trie.root
+    assert got == want and not trie.boxes and not trie.size
 
 
 def test_empty_tables_give_empty_results(spark):

@@ -1,7 +1,9 @@
 """Collocations: phrases whose words occur together more often than apart.
 
-Tasks count phrases in a trie with hash containers and spill whole subtrees as
-sorted runs; Spark brings the runs of one prefix together and merges them.
+Tasks count phrases of three and more words in a trie with hash containers and
+spill whole subtrees as sorted runs. Nearly all pairs of words are rare, so
+they are counted by sorting arrays of word numbers, which leaves such runs
+too. Spark brings the runs of one prefix together and merges them.
 
 A phrase is at most as frequent as the pairs of neighbouring words in it. So
 pairs are counted first, and longer phrases only where all pairs are frequent.
@@ -11,203 +13,214 @@ with a frequent one cost some counting and never change a result.
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelake.llm.storage import stored
+from tradelake.llm.text_arrays import mix
 
 LONGEST = 5
 LEAST_COUNT = 100
 TOP = 2000
-#: Phrases that a task holds before it spills.
-HELD = 600_000
+#: Words, or phrases, that a task holds before it spills.
+HELD = 1_000_000
 #: Lower-case ASCII, and every character that ends a piece as a line feed.
 _BYTES = bytes(10 if b in b".,;:!?\n\x0b\x0c\r" else b + 32 if 65 <= b <= 90 else b for b in range(256))
+#: Stands between pieces; no word is equal to it.
+_BREAK = b"."
 #: Bits of the map of frequent pairs: 4 MB, however large the corpus.
 PAIR_BITS = 1 << 25
 _BITS_IN_ROW = 32768
 _READ_ROWS = 100
-_RUN = pa.schema([("prefix", pa.int64()), ("lang", pa.string()), ("phrase", pa.string()), ("n", pa.int64())])
+_RUN = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("n", pa.int64())])
 
 
-def pieces(text: bytes) -> list[list[bytes]]:
-    """The words of each piece of a text between punctuation marks."""
-    return [words for piece in text.translate(_BYTES).split(b"\n") if (words := piece.split())]
+def words_of(texts: list[bytes]) -> list[bytes]:
+    """The words of all texts, with _BREAK wherever a piece ends."""
+    return b"\n".join(texts).translate(_BYTES).replace(b"\n", b" . ").split()
+
+
+class Vocabulary:
+    """Numbers of words; _BREAK is 0."""
+
+    def __init__(self) -> None:
+        self.words, self.numbers = [_BREAK], {_BREAK: 0}
+
+    def __len__(self) -> int:
+        return len(self.words)
+
+    def encode(self, words: list[bytes]) -> np.ndarray:
+        new = set(words).difference(self.numbers)
+        self.numbers.update(zip(new, range(len(self), len(self) + len(new)), strict=True))
+        self.words.extend(new)
+        return np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
 
 
 class PhraseTrie:
-    """Counts phrases by their words' numbers.
+    """Counts the phrases of three to LONGEST words in runs of word numbers.
 
     The trie's upper levels branch by word. Each leaf is a hash container of
     the rest of its phrases; one that outgrows `burst` turns into a branch with
-    a container per next word. Beyond `most` phrases the largest subtrees are spilled.
+    a container per next word. Memory is freed by spilling subtrees, largest first.
     """
 
-    def __init__(self, most: int, burst: int = 20_000):
-        self.most, self.burst = most, burst
-        self.clear()
-
-    def clear(self) -> None:
-        self.numbers: dict[bytes, int] = {}
-        self.root: dict[tuple[str, int], dict] = {}
+    def __init__(self, burst: int = 20_000):
+        self.burst, self.size = burst, 0
+        self.boxes: dict[tuple, dict[tuple, int]] = {}
         self.branches: set[tuple] = set()
-        self.size = 0
-
-    def add(self, lang: str, words: list[bytes], lengths: range, counted: Callable[[int], int]) -> None:
-        """Count the phrases of the given lengths that start at each word; counted(i) words from i on may take part."""
-        numbers = self.numbers
-        ids = tuple([numbers.setdefault(w, len(numbers)) for w in words])
-        shortest = lengths[0]
-        for i in range(len(ids) - shortest + 1):
-            reach = counted(i)
-            if reach < shortest:
-                continue
+
+    def add(self, lang: str, ids: tuple[int, ...]) -> None:
+        for i in range(len(ids) - 2):
             at = (lang, ids[i])
             if at in self.branches:
                 at = (lang, ids[i], ids[i + 1])
-            box = self.root.get(at)
-            if box is None:
-                box = self.root[at] = {}
-            skip, before = i + len(at) - 1, len(box)
-            for end in range(i + shortest, i + min(reach, lengths[-1]) + 1):
-                rest = ids[skip:end]
+            box = self.boxes.setdefault(at, {})
+            before = len(box)
+            for end in range(i + 3, min(i + LONGEST, len(ids)) + 1):
+                rest = ids[i + len(at) - 1 : end]
                 box[rest] = box.get(rest, 0) + 1
             self.size += len(box) - before
-            if len(box) > self.burst and len(at) == 2 and shortest > 1:
-                self._burst(at)
-
-    def _burst(self, at: tuple[str, int]) -> None:
-        self.branches.add(at)
-        for rest, n in self.root.pop(at).items():
-            self.root.setdefault((*at, rest[0]), {})[rest[1:]] = n
-
-    def spill(self, keep: int) -> Iterator[tuple[str, list[tuple[bytes, int]]]]:
-        """Remove subtrees, largest first, until `keep` phrases are left; each leaves as a sorted run."""
-        words = list(self.numbers)
-        for at in sorted(self.root, key=lambda k: len(self.root[k]), reverse=True):
+            if len(box) > self.burst and len(at) == 2:
+                self.branches.add(at)
+                for rest, n in self.boxes.pop(at).items():
+                    self.boxes.setdefault((*at, rest[0]), {})[rest[1:]] = n
+
+    def spill(self, keep: int = 0) -> Iterator[tuple[str, list[tuple[tuple[int, ...], int]]]]:
+        """Remove subtrees until `keep` phrases are left; each leaves as a language and a sorted run."""
+        for at in sorted(self.boxes, key=lambda k: len(self.boxes[k]), reverse=True):
             if self.size <= keep:
                 break
-            box = self.root.pop(at)
+            box = self.boxes.pop(at)
             self.size -= len(box)
-            run = sorted((b" ".join([words[i] for i in at[1:] + rest]), n) for rest, n in box.items())
-            yield at[0], run
-        if not self.root:
-            self.clear()
-
-
-def _batches(runs: Iterator[tuple[str, list[tuple[bytes, int]]]], rows: int = 20_000) -> Iterator[pa.RecordBatch]:
-    """Runs as Arrow rows, with a number for the first two words, by which runs are merged."""
-
-    def batch(langs: list[str], phrases: list[bytes], counts: list[int]) -> pa.RecordBatch:
-        prefixes = [xxhash.xxh32_intdigest(b" ".join(p.split(b" ", 2)[:2])) for p in phrases]
-        return pa.record_batch([pa.array(prefixes, pa.int64()), pa.array(langs), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(counts, pa.int64())], _RUN)
-
-    langs: list[str] = []
-    phrases: list[bytes] = []
-    counts: list[int] = []
-    for lang, run in runs:
-        langs.extend(repeat(lang, len(run)))
-        phrases.extend(p for p, _ in run)
-        counts.extend(n for _, n in run)
-        if len(phrases) >= rows:
-            yield batch(langs, phrases, counts)
-            langs, phrases, counts = [], [], []
-    if phrases:
-        yield batch(langs, phrases, counts)
-
-
-def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+            yield at[0], sorted((at[1:] + rest, n) for rest, n in box.items())
+
+
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
+    """Some texts of one language at a time."""
     for batch in batches:
         for first in range(0, batch.num_rows, _READ_ROWS):
+            of_lang: dict[str, list[bytes]] = {}
             part = batch.slice(first, _READ_ROWS)
-            yield from zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True)
+            for lang, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
+                of_lang.setdefault(lang, []).append(text)
+            yield from of_lang.items()
 
 
-def _count_pairs(most: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of single words and of pairs."""
-    trie, words = PhraseTrie(most), Counter()
-
-    def singles():
-        of_lang: dict[str, list] = {}
-        for (lang, word), n in words.items():
-            of_lang.setdefault(lang, []).append((word, n))
-        words.clear()
-        return ((lang, sorted(run)) for lang, run in of_lang.items())
-
-    for lang, text in _texts(batches):
-        for piece in pieces(text):
-            words.update(zip(repeat(lang), piece))
-            last = len(piece)
-            trie.add(lang, piece, range(2, 3), lambda i: last - i)
-        if trie.size > trie.most:
-            yield from _batches(trie.spill(trie.most // 2))
-        if len(words) > trie.most or len(trie.numbers) > trie.most:
-            yield from _batches(singles())
-            yield from _batches(trie.spill(0))
-    yield from _batches(singles())
-    yield from _batches(trie.spill(0))
-
-
-def _pair_bits(lang: str, words: list[bytes]) -> np.ndarray:
-    """The bit of each pair of neighbouring words."""
-    head = lang.encode() + b"\n"
-    pairs = [head + a + b" " + b for a, b in zip(words, words[1:])]
-    return np.fromiter(map(xxhash.xxh64_intdigest, pairs, repeat(42)), np.uint64, len(pairs)) % np.uint64(PAIR_BITS)
-
-
-def _count_longer(most: int, frequent, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of phrases of three and more words in which every pair is frequent."""
-    trie, bits = PhraseTrie(most), np.frombuffer(frequent.value, np.uint8)
-    for lang, text in _texts(batches):
-        kept = [piece for piece in pieces(text) if len(piece) > 2]
-        # the bits of all pieces at once; a pair across two pieces is never asked for
-        at = _pair_bits(lang, [w for piece in kept for w in piece])
-        holds = (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1
-        first = 0
-        for piece in kept:
-            pairs = holds[first : first + len(piece) - 1]
-            first += len(piece)
-            if not (pairs[1:] & pairs[:-1]).any():
-                continue
-            # how many words from each one on are joined by frequent pairs
-            breaks = np.append(np.flatnonzero(pairs == 0), len(pairs))
-            reach = (breaks[np.searchsorted(breaks, np.arange(len(piece) - 1))] - np.arange(len(piece) - 1) + 1).tolist()
-            trie.add(lang, piece, range(3, LONGEST + 1), reach.__getitem__)
-        if trie.size > trie.most or len(trie.numbers) > trie.most:
-            yield from _batches(trie.spill(0))
-    yield from _batches(trie.spill(0))
+def _run(lang: str, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch([pa.repeat(lang, len(phrases)), phrases.cast(pa.string()), pa.array(counts, pa.int64())], _RUN)
 
 
-def _merged(runs: DataFrame) -> DataFrame:
-    """One row per phrase: the runs of a prefix meet in one partition and are added up there."""
-    return runs.repartition("prefix").groupBy("prefix", "lang", "phrase").agg(F.sum("n").alias("n")).drop("prefix")
+def _count_pairs(held: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of single words and of pairs."""
+    vocabulary, seen, size = Vocabulary(), {}, 0
+
+    def spill() -> Iterator[pa.RecordBatch]:
+        words = pa.array(vocabulary.words, pa.binary())
+        for lang, parts in seen.items():
+            ids = np.concatenate(parts)
+            singles, counts = np.unique(ids[ids > 0], return_counts=True)
+            yield _run(lang, words.take(pa.array(singles)), counts)
+            pairs = (ids[:-1] << 32 | ids[1:])[(ids[:-1] > 0) & (ids[1:] > 0)]
+            pairs, counts = np.unique(pairs, return_counts=True)
+            for i in range(0, len(pairs), 50_000):
+                part = pairs[i : i + 50_000]
+                phrases = pc.binary_join_element_wise(words.take(pa.array(part >> 32)), words.take(pa.array(part & 0xFFFFFFFF)), b" ")
+                yield _run(lang, phrases, counts[i : i + 50_000])
+
+    for lang, texts in _texts(batches):
+        ids = vocabulary.encode(words_of(texts))
+        seen.setdefault(lang, []).extend((ids, np.zeros(1, np.int64)))
+        size += len(ids)
+        if size > held:
+            yield from spill()
+            vocabulary, seen, size = Vocabulary(), {}, 0
+    yield from spill()
+
+
+def _hashes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+
+
+def _pair_bits(lang: str, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The bit of each pair of words, given by their hashes."""
+    seed = np.uint64(xxhash.xxh64_intdigest(lang.encode()))
+    return mix(mix(first + seed) + second) % np.uint64(PAIR_BITS)
+
+
+def _bits_of_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        of_lang: dict[str, list[list[bytes]]] = {}
+        for lang, phrase in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            of_lang.setdefault(lang, []).append(phrase.encode().split(b" "))
+        for lang, pairs in of_lang.items():
+            first, second = zip(*pairs, strict=True)
+            yield pa.record_batch([pa.array(_pair_bits(lang, _hashes(first), _hashes(second)).astype(np.int64))], ["bit"])
 
 
 def _pair_map(pairs: DataFrame) -> bytes:
-    """A bitmap of the pairs, at most PAIR_BITS / 8 bytes."""
-    bit = F.expr(f"pmod(xxhash64(concat(lang, '\\n', phrase)), {PAIR_BITS})")
-    rows = pairs.groupBy((bit / _BITS_IN_ROW).cast("int").alias("row")).agg(
-        F.expr(f"bitmap_construct_agg(pmod(xxhash64(concat(lang, '\\n', phrase)), {_BITS_IN_ROW}))").alias("bits")
-    )
-    bits = bytearray(PAIR_BITS // 8)
+    """A bitmap of the pairs, PAIR_BITS / 8 bytes."""
+    rows = pairs.select("lang", "phrase").mapInArrow(_bits_of_pairs, "bit long").groupBy(
+        F.expr(f"bit div {_BITS_IN_ROW}").alias("row")
+    ).agg(F.expr(f"bitmap_construct_agg(bit % {_BITS_IN_ROW})").alias("bits"))
+    width, bits = _BITS_IN_ROW // 8, bytearray(PAIR_BITS // 8)
     for row in rows.toLocalIterator():
-        first = row["row"] * _BITS_IN_ROW // 8
-        bits[first : first + _BITS_IN_ROW // 8] = row["bits"]
+        bits[row["row"] * width : (row["row"] + 1) * width] = row["bits"]
     return bytes(bits)
 
 
+def _count_longer(held: int, frequent, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of phrases of three and more words in which every pair is frequent."""
+    vocabulary, trie, bits = Vocabulary(), PhraseTrie(), np.frombuffer(frequent.value, np.uint8)
+    hashes = _hashes([_BREAK])
+
+    def spill(keep: int) -> Iterator[pa.RecordBatch]:
+        words = vocabulary.words
+        of_lang: dict[str, list] = {}
+        for lang, run in trie.spill(keep):
+            of_lang.setdefault(lang, []).extend(run)
+        for lang, run in of_lang.items():
+            phrases = pa.array([b" ".join([words[i] for i in ids]) for ids, _ in run], pa.binary())
+            yield _run(lang, phrases, np.array([n for _, n in run]))
+
+    for lang, texts in _texts(batches):
+        ids = vocabulary.encode(words_of(texts))
+        if len(vocabulary) > len(hashes):
+            hashes = np.concatenate((hashes, _hashes(vocabulary.words[len(hashes) :])))
+        at = _pair_bits(lang, hashes[ids[:-1]], hashes[ids[1:]])
+        joined = (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+        edges = np.flatnonzero(np.diff(joined & (ids[:-1] > 0) & (ids[1:] > 0), prepend=False, append=False))
+        starts, ends = edges[0::2], edges[1::2] + 1
+        for start, end in zip(starts[ends - starts > 2].tolist(), ends[ends - starts > 2].tolist(), strict=True):
+            trie.add(lang, tuple(ids[start:end].tolist()))
+        if trie.size > held:
+            yield from spill(held // 2)
+        if len(vocabulary) > held:
+            yield from spill(0)
+            vocabulary, trie, hashes = Vocabulary(), PhraseTrie(), _hashes([_BREAK])
+    yield from spill(0)
+
+
+def _merged(runs: DataFrame) -> DataFrame:
+    """One row per phrase: the runs that share their first two words meet in one partition and are added up there."""
+    prefix = F.xxhash64(F.substring_index("phrase", " ", 2))
+    return (
+        runs.withColumn("prefix", prefix).repartition("prefix")
+        .groupBy("prefix", "lang", "phrase").agg(F.sum("n").alias("n")).drop("prefix")
+    )
+
+
 def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, held: int = HELD) -> tuple[DataFrame, DataFrame]:
     """(lang, phrase, n) of all phrases of up to LONGEST words found `least` times, and (lang, total) words."""
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    columns = "prefix long, lang string, phrase string, n long"
+    columns = "lang string, phrase string, n long"
     single = ~F.col("phrase").contains(" ")
     # totals need the rare words too, so all words and only the frequent pairs are kept
     counted = stored(_merged(texts.mapInArrow(partial(_count_pairs, held), columns)).filter(single | (F.col("n") >= least)), "words-and-pairs")
