@@ -5,15 +5,17 @@ spill whole subtrees as sorted runs. Nearly all pairs of words are rare, so
 they are counted by sorting arrays of word numbers, which leaves such runs
 too. Spark brings the runs of one prefix together and merges them.
 
-A phrase is at most as frequent as the pairs of neighbouring words in it. So
-pairs are counted first, and longer phrases only where all pairs are frequent.
-Tasks know frequent pairs by a bitmap of fixed size. Pairs that share a bit
-with a frequent one cost some counting and never change a result.
+A phrase is at most as frequent as its words and its pairs of neighbouring
+words. So words are counted first, pairs only of frequent words, and longer
+phrases only where all pairs are frequent. Tasks know what is frequent by
+bitmaps of fixed size. What shares a bit with something frequent costs some
+counting and never changes a result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import repeat
 
@@ -21,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,8 +39,8 @@ HELD = 1_000_000
 _BYTES = bytes(10 if b in b".,;:!?\n\x0b\x0c\r" else b + 32 if 65 <= b <= 90 else b for b in range(256))
 #: Stands between pieces; no word is equal to it.
 _BREAK = b"."
-#: Bits of the map of frequent pairs: 4 MB, however large the corpus.
-PAIR_BITS = 1 << 25
+#: Bits of the maps of frequent words and pairs: 4 MB each, however large the corpus.
+MAP_BITS = 1 << 25
 _BITS_IN_ROW = 32768
 _READ_ROWS = 100
 _RUN = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("n", pa.int64())])
@@ -49,10 +52,10 @@ def words_of(texts: list[bytes]) -> list[bytes]:
 
 
 class Vocabulary:
-    """Numbers of words; _BREAK is 0."""
+    """Numbers and hashes of words; _BREAK is 0."""
 
     def __init__(self) -> None:
-        self.words, self.numbers = [_BREAK], {_BREAK: 0}
+        self.words, self.numbers, self.hashes = [_BREAK], {_BREAK: 0}, _hashes([_BREAK])
 
     def __len__(self) -> int:
         return len(self.words)
@@ -61,6 +64,8 @@ class Vocabulary:
         new = set(words).difference(self.numbers)
         self.numbers.update(zip(new, range(len(self), len(self) + len(new)), strict=True))
         self.words.extend(new)
+        if new:
+            self.hashes = np.concatenate((self.hashes, _hashes(list(new))))
         return np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
 
 
@@ -118,18 +123,32 @@ def _run(lang: str, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch([pa.repeat(lang, len(phrases)), phrases.cast(pa.string()), pa.array(counts, pa.int64())], _RUN)
 
 
-def _count_pairs(held: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of single words and of pairs."""
+def _count_words(held: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of single words."""
+    seen: dict[str, Counter] = {}
+
+    def spill() -> Iterator[pa.RecordBatch]:
+        for lang, counts in seen.items():
+            yield _run(lang, pa.array(list(counts), pa.binary()), np.fromiter(counts.values(), np.int64, len(counts)))
+        seen.clear()
+
+    for lang, texts in _texts(batches):
+        counts = seen.setdefault(lang, Counter())
+        counts.update(words_of(texts))
+        del counts[_BREAK]
+        if sum(map(len, seen.values())) > held:
+            yield from spill()
+    yield from spill()
+
+
+def _count_pairs(held: int, frequent, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of pairs of frequent words."""
     vocabulary, seen, size = Vocabulary(), {}, 0
 
     def spill() -> Iterator[pa.RecordBatch]:
         words = pa.array(vocabulary.words, pa.binary())
         for lang, parts in seen.items():
-            ids = np.concatenate(parts)
-            singles, counts = np.unique(ids[ids > 0], return_counts=True)
-            yield _run(lang, words.take(pa.array(singles)), counts)
-            pairs = (ids[:-1] << 32 | ids[1:])[(ids[:-1] > 0) & (ids[1:] > 0)]
-            pairs, counts = np.unique(pairs, return_counts=True)
+            pairs, counts = np.unique(np.concatenate(parts), return_counts=True)
             for i in range(0, len(pairs), 50_000):
                 part = pairs[i : i + 50_000]
                 phrases = pc.binary_join_element_wise(words.take(pa.array(part >> 32)), words.take(pa.array(part & 0xFFFFFFFF)), b" ")
@@ -137,7 +156,8 @@ def _count_pairs(held: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
 
     for lang, texts in _texts(batches):
         ids = vocabulary.encode(words_of(texts))
-        seen.setdefault(lang, []).extend((ids, np.zeros(1, np.int64)))
+        kept = (ids > 0) & _is_set(frequent.value, lang, vocabulary.hashes[ids], vocabulary.hashes[:1])
+        seen.setdefault(lang, []).append((ids[:-1] << 32 | ids[1:])[kept[:-1] & kept[1:]])
         size += len(ids)
         if size > held:
             yield from spill()
@@ -145,41 +165,46 @@ def _count_pairs(held: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
     yield from spill()
 
 
-def _hashes(words: list[bytes]) -> np.ndarray:
+def _hashes(words: Sequence[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
 
 def _pair_bits(lang: str, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """The bit of each pair of words, given by their hashes."""
+    """The bit of each pair of words, given by their hashes; a single word is paired with _BREAK."""
     seed = np.uint64(xxhash.xxh64_intdigest(lang.encode()))
-    return mix(mix(first + seed) + second) % np.uint64(PAIR_BITS)
+    return mix(mix(first + seed) + second) % np.uint64(MAP_BITS)
+
+
+def _is_set(bits: bytes, lang: str, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    at = _pair_bits(lang, first, second)
+    held = np.frombuffer(bits, np.uint8)[at >> np.uint64(3)]
+    return (held >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def _bits_of_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _bits_of_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         of_lang: dict[str, list[list[bytes]]] = {}
         for lang, phrase in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-            of_lang.setdefault(lang, []).append(phrase.encode().split(b" "))
+            of_lang.setdefault(lang, []).append([*phrase.encode().split(b" "), _BREAK][:2])
         for lang, pairs in of_lang.items():
             first, second = zip(*pairs, strict=True)
             yield pa.record_batch([pa.array(_pair_bits(lang, _hashes(first), _hashes(second)).astype(np.int64))], ["bit"])
 
 
-def _pair_map(pairs: DataFrame) -> bytes:
-    """A bitmap of the pairs, PAIR_BITS / 8 bytes."""
-    rows = pairs.select("lang", "phrase").mapInArrow(_bits_of_pairs, "bit long").groupBy(
+def _frequent_map(phrases: DataFrame) -> Broadcast:
+    """A bitmap of words or pairs, MAP_BITS / 8 bytes, for all tasks."""
+    rows = phrases.select("lang", "phrase").mapInArrow(_bits_of_phrases, "bit long").groupBy(
         F.expr(f"bit div {_BITS_IN_ROW}").alias("row")
     ).agg(F.expr(f"bitmap_construct_agg(bit % {_BITS_IN_ROW})").alias("bits"))
-    width, bits = _BITS_IN_ROW // 8, bytearray(PAIR_BITS // 8)
+    width, bits = _BITS_IN_ROW // 8, bytearray(MAP_BITS // 8)
     for row in rows.toLocalIterator():
         bits[row["row"] * width : (row["row"] + 1) * width] = row["bits"]
-    return bytes(bits)
+    return phrases.sparkSession.sparkContext.broadcast(bytes(bits))
 
 
 def _count_longer(held: int, frequent, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of phrases of three and more words in which every pair is frequent."""
-    vocabulary, trie, bits = Vocabulary(), PhraseTrie(), np.frombuffer(frequent.value, np.uint8)
-    hashes = _hashes([_BREAK])
+    vocabulary, trie = Vocabulary(), PhraseTrie()
 
     def spill(keep: int) -> Iterator[pa.RecordBatch]:
         words = vocabulary.words
@@ -192,10 +217,7 @@ def _count_longer(held: int, frequent, batches: Iterator[pa.RecordBatch]) -> Ite
 
     for lang, texts in _texts(batches):
         ids = vocabulary.encode(words_of(texts))
-        if len(vocabulary) > len(hashes):
-            hashes = np.concatenate((hashes, _hashes(vocabulary.words[len(hashes) :])))
-        at = _pair_bits(lang, hashes[ids[:-1]], hashes[ids[1:]])
-        joined = (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+        joined = _is_set(frequent.value, lang, vocabulary.hashes[ids[:-1]], vocabulary.hashes[ids[1:]])
         edges = np.flatnonzero(np.diff(joined & (ids[:-1] > 0) & (ids[1:] > 0), prepend=False, append=False))
         starts, ends = edges[0::2], edges[1::2] + 1
         for start, end in zip(starts[ends - starts > 2].tolist(), ends[ends - starts > 2].tolist(), strict=True):
@@ -204,7 +226,7 @@ def _count_longer(held: int, frequent, batches: Iterator[pa.RecordBatch]) -> Ite
             yield from spill(held // 2)
         if len(vocabulary) > held:
             yield from spill(0)
-            vocabulary, trie, hashes = Vocabulary(), PhraseTrie(), _hashes([_BREAK])
+            vocabulary, trie = Vocabulary(), PhraseTrie()
     yield from spill(0)
 
 
@@ -221,14 +243,13 @@ def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT, held: int = HELD
     """(lang, phrase, n) of all phrases of up to LONGEST words found `least` times, and (lang, total) words."""
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     columns = "lang string, phrase string, n long"
-    single = ~F.col("phrase").contains(" ")
-    # totals need the rare words too, so all words and only the frequent pairs are kept
-    counted = stored(_merged(texts.mapInArrow(partial(_count_pairs, held), columns)).filter(single | (F.col("n") >= least)), "words-and-pairs")
-    totals = counted.filter(single).groupBy("lang").agg(F.sum("n").alias("total"))
-    short = counted.filter(F.col("n") >= least)
-    frequent = docs.sparkSession.sparkContext.broadcast(_pair_map(short.filter(~single)))
-    longer = _merged(texts.mapInArrow(partial(_count_longer, held, frequent), columns)).filter(F.col("n") >= least)
-    return stored(short.unionByName(longer), "frequent-phrases"), totals
+    words = stored(_merged(texts.mapInArrow(partial(_count_words, held), columns)), "words")
+    totals = words.groupBy("lang").agg(F.sum("n").alias("total"))
+    words = words.filter(F.col("n") >= least)
+    pairs = _merged(texts.mapInArrow(partial(_count_pairs, held, _frequent_map(words)), columns))
+    pairs = stored(pairs.filter(F.col("n") >= least), "pairs")
+    longer = _merged(texts.mapInArrow(partial(_count_longer, held, _frequent_map(pairs)), columns)).filter(F.col("n") >= least)
+    return stored(words.unionByName(pairs).unionByName(longer), "frequent-phrases"), totals
 
 
 def collocations(docs: DataFrame, least: int = LEAST_COUNT, top: int = TOP, held: int = HELD) -> DataFrame:
