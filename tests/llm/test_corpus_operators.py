@@ -134,7 +134,7 @@ def test_packing_keeps_every_token_once(spark):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library = Tokenizer.from_file(path)
-    texts = [prose(i, 10 + i * 13) + ". Σς," for i in range(120)] + ["I'm..., <|ENDOFTEXT|>", *ODD_TEXTS]
+    texts = [prose(i, 10 + i * 13) + ". Σς," for i in range(120)] + ["I'm..., <|ENDOFTEXT|>", "İ. Σ", *ODD_TEXTS]
     found, lengths = defaultdict(list), defaultdict(list)
     for r in context_packing.pack_documents(docs_of(spark, texts).coalesce(2), path).collect():
         found[r.doc_id].append((r.start, np.frombuffer(r.ids, "<u4").tolist()))

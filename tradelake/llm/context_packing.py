@@ -32,7 +32,7 @@ STEP_TOKENS = 8 * CONTEXTS[-1]
 GROUP_TOKENS = 1_000_000
 END_ID = 2
 _WORDS_AT_ONCE = 1000
-_LAST_MARK = re.compile(r"(?<=[^\W_])([.,])(?=[ \n])")
+_LAST_MARK = re.compile(r"(?<=[^\W_İ])([.,])(?=[ \n])")
 _COLUMNS = "start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint, context int, step_id bigint"
 
 #: A part of a document: (number of the document, first token, tokens).
