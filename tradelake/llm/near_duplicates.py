@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -121,12 +122,14 @@ def _similarity(weights):
     """A function from two text columns to their weighted Jaccard similarity."""
 
     def compare(left: pa.Array, right: pa.Array) -> pa.Array:
-        a, b, first, chars, result = left.to_pylist(), right.to_pylist(), 0, 0, []
-        for i in range(len(a)):
-            chars += len(a[i]) + len(b[i])
-            if chars > _PAIR_CHARS or i == len(a) - 1:
-                result.append(similarities(a[first : i + 1], b[first : i + 1], weights.value))
-                first, chars = i + 1, 0
+        sizes = np.cumsum(pc.add(pc.binary_length(left), pc.binary_length(right)).to_numpy(zero_copy_only=False))
+        first, result = 0, []
+        # only one slice of the texts is held as Python strings at a time
+        while first < len(left):
+            last = max(first + 1, int(np.searchsorted(sizes, _PAIR_CHARS + (sizes[first - 1] if first else 0), "right")))
+            part = slice(first, last)
+            result.append(similarities(left[part].to_pylist(), right[part].to_pylist(), weights.value))
+            first = last
         return pa.array(np.concatenate(result or [[]]), pa.float64())
 
     return F.arrow_udf(compare, "double")

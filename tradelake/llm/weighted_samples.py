@@ -58,8 +58,13 @@ def inverse_frequencies(document_counts: np.ndarray, documents: int) -> np.ndarr
 def _draws() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     draw = np.random.default_rng(20_011)
     size = (FEATURES, SAMPLES)
-    r, c = draw.gamma(2, 1, size), draw.gamma(2, 1, size)
-    return r.astype(np.float32), np.log(c).astype(np.float32), draw.random(size, np.float32)
+    r, log_c = np.empty(size, np.float32), np.empty(size, np.float32)
+    # some rows at a time: the draws are in double precision
+    for first in range(0, FEATURES, _CHUNK):
+        r[first : first + _CHUNK] = draw.gamma(2, 1, (_CHUNK, SAMPLES))
+    for first in range(0, FEATURES, _CHUNK):
+        log_c[first : first + _CHUNK] = np.log(draw.gamma(2, 1, (_CHUNK, SAMPLES)))
+    return r, log_c, draw.random(size, np.float32)
 
 
 def sample(texts: list[str], weights: np.ndarray) -> np.ndarray:
