@@ -60,7 +60,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    if not spark.conf.get("spark.master", sc.master).startswith("local"):
+    master = spark.conf.get("spark.master", sc.master)
+    # "local-cluster[...]" has executors of its own
+    if master != "local" and not master.startswith("local["):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
         )
