@@ -28,6 +28,7 @@ from tradelake.llm import (
     spot_signatures,
     text_statistics,
     weighted_samples,
+    word_store,
 )
 from tradelake.llm.components import connected_components
 
@@ -148,6 +149,32 @@ def test_packing_keeps_every_token_once(spark):
     assert max(totals) <= 4096 and sum(t not in context_packing.CONTEXTS for t in totals) <= 2 * 4
 
 
+def test_remembered_words_get_the_ids_of_whole_texts(monkeypatch):
+    """Both tokenizers, on made-up texts of marks, digits, odd capitals and combining characters."""
+    import sentencepiece
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(word_store, "_SLOT_BITS", 6)  # words often take each other's place
+    folder, draw = os.environ["TOKENIZER_DIR"], random.Random(5)
+    parts = [*"aS1²-_=.,'\"#()&…İΣßé漢🎉▁\n\t\u00a0\u0301\u0338", "the", "tion", "'RE", "23", "$$$", "<|", "|>", "<|endoftext|>", *[" "] * 9]
+    texts = ["".join(draw.choice(parts) for _ in range(draw.randint(0, 12))) for _ in range(4000)]
+    texts += ["é" * 70 + " " + "é" * 70 + "e", "ab" * 5000]
+    pieces_path, words_path = (os.path.join(folder, name) for name in ("piece_bpe_32k.model", "word_bpe_49k.json"))
+    pieces, words = sentencepiece.SentencePieceProcessor(model_file=pieces_path), Tokenizer.from_file(words_path)
+    codec = sentencepiece_bpe.PieceCodec(sentencepiece_bpe.Pieces.load(pieces_path))
+    store = context_packing._store(words.to_str())
+    codec.store.max_words = store.max_words = 500
+    for first in range(0, len(texts), 100):
+        some = texts[first : first + 100]
+        ids, counts = codec.encode(some)
+        edges = np.concatenate(([0], np.cumsum(counts)))
+        assert [part.tolist() for part in np.split(ids, edges[1:-1])] == pieces.encode(some)
+        assert codec.decode_all(ids, edges).to_pylist() == pieces.decode(pieces.encode(some))
+        ids, counts = store.encode([context_packing._lowered(t) for t in some])
+        expected = [e.ids for e in words.encode_batch(some, add_special_tokens=False)]
+        assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == expected
+
+
 def test_spot_signatures_follow_the_text(spark):
     text = prose(3)
     rows = docs_of(spark, [text, text.upper() + "!", text[: len(text) // 2], prose(4), *ODD_TEXTS])

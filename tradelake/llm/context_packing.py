@@ -13,7 +13,6 @@ last windows of a partition are not full.
 
 from __future__ import annotations
 
-import re
 from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
@@ -32,7 +31,13 @@ STEP_TOKENS = 8 * CONTEXTS[-1]
 GROUP_TOKENS = 1_000_000
 END_ID = 2
 _WORDS_AT_ONCE = 1000
-_LAST_MARK = re.compile(r"(?<=[^\W_İ])([.,])(?=[ \n])")
+# Kinds of characters: 0 space, 1 letter, 2 mark, 3 digit, 4 other. A combining
+# mark ends a run of letters, so letters whose small form holds one are left out.
+_KINDS = np.full(0x110000, 4, np.uint8)
+_KINDS[[i for i in range(0x250) if chr(i).isalpha() and chr(i).lower().isalpha()]] = 1
+_KINDS[[ord(c) for c in ".,;:!?#$%&*()\""]] = 2
+_KINDS[ord("0") : ord("9") + 1] = 3
+_KINDS[[ord(" "), ord("\n")]] = 0
 _COLUMNS = "start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint, context int, step_id bigint"
 
 #: A part of a document: (number of the document, first token, tokens).
@@ -87,6 +92,31 @@ class TierPacker:
                 yield size, parts
 
 
+def cut_words(points: np.ndarray, text_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the parts of texts that get the same ids alone.
+
+    The tokenizer starts a new token at white space, at a digit, and at a mark after a letter.
+    """
+    kinds = _KINDS[points]
+    first = np.zeros(len(points) + 1, bool)
+    before, after = kinds[:-1], kinds[1:]
+    first[1:-1] = ((before == 0) != (after == 0)) | ((before == 1) & (after == 2)) | (after == 3)
+    first[text_starts] = True
+    starts = np.flatnonzero(first[:-1])
+    ends = np.append(starts[1:], len(points))[: len(starts)]
+    is_word = kinds[starts] != 0
+    return starts[is_word], ends[is_word]
+
+
+def _lowered(text: str) -> str:
+    """A text in lower case, which the tokenizer ignores, so that fewer distinct words are left.
+
+    Texts with a capital sigma, whose small form depends on the place, or with
+    marks like those of special tokens keep their case.
+    """
+    return text if "\u03a3" in text or "<|" in text else text.lower()
+
+
 @lru_cache(maxsize=1)
 def _store(tokenizer_json: str) -> WordStore:
     from tokenizers import Tokenizer
@@ -105,19 +135,7 @@ def _store(tokenizer_json: str) -> WordStore:
             counts.append(np.bincount(owner.astype(np.int64), minlength=len(part)))
         return np.concatenate(ids), np.concatenate(counts)
 
-    return WordStore(encode_words, max_words=400_000)
-
-
-def _words(text: str) -> list[str]:
-    """Parts of a text that get the same ids alone: fewer distinct ones are encoded faster.
-
-    The tokenizer ignores case and starts a new token at a full stop or comma
-    after a letter. Texts with a capital sigma, whose small form depends on the
-    place, or with marks like those of special tokens keep their case.
-    """
-    if "\u03a3" not in text and "<|" not in text:
-        text = text.lower()
-    return _LAST_MARK.sub(r" \1", text).replace("\n", " ").split(" ")
+    return WordStore(cut_words, encode_words)
 
 
 def pack_documents(
@@ -167,7 +185,7 @@ def pack_documents(
         for batch in batches:
             types[0], keys = batch["key"].type, batch["key"].to_pylist()
             for at, texts in slices(batch["text"]):
-                ids, counts = store.encode([_words(t) for t in texts])
+                ids, counts = store.encode([_lowered(t) for t in texts])
                 full, ends = [], np.cumsum(counts)
                 for i, (end, count) in enumerate(zip(ends.tolist(), counts.tolist(), strict=True)):
                     tokens[seen] = keys[at + i], np.append(ids[end - count : end], np.int32(end_id))

@@ -9,12 +9,12 @@ fall back to their UTF-8 bytes.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,9 +23,28 @@ from tradelake.llm.word_store import WordStore
 
 SPACE = "▁"
 _NONE = np.iinfo(np.int32).max
-_WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 _POINTS = 0x110000
 _SLOT_BITS = 19
+_DECODED_ROWS = 100
+# Kinds of characters: 0 space, 1 letter, 2 ASCII mark, 3 digit, 4 other.
+_KINDS = np.array([1 if chr(i).isalpha() else 2 if i < 128 else 4 for i in range(_POINTS)], np.uint8)
+_KINDS[ord("0") : ord("9") + 1] = 3
+_KINDS[ord(SPACE)] = 0
+
+
+def _points_of(texts: list[str]) -> np.ndarray:
+    return np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
+
+
+def cut_words(points: np.ndarray, text_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of words: spaces and the letters, ASCII marks or single digit after them."""
+    kinds = _KINDS[points]
+    first = np.zeros(len(points) + 1, bool)
+    before, after = kinds[:-1], kinds[1:]
+    first[1:-1] = (before != 0) & ((after == 0) | (after == 3) | (before == 3) | (before + after == 3))
+    first[text_starts] = True
+    starts = np.flatnonzero(first[:-1])
+    return starts, np.append(starts[1:], len(points))[: len(starts)]
 
 
 @dataclass(frozen=True)
@@ -49,8 +68,10 @@ class Pieces:
             "b" if model.is_byte(i) else "c" if model.is_control(i) else "u" if model.is_unknown(i) else "n"
             for i in ids
         )
-        if any(k == "n" and re.search(f"[^{SPACE}]{SPACE}", t) for t, k in zip(texts, kinds, strict=True)):
-            raise ValueError("a piece of this model spans a space; words cannot be encoded alone")
+        normal = [t for t, k in zip(texts, kinds, strict=True) if k == "n"]
+        starts = np.cumsum([0, *map(len, normal)])[:-1]
+        if len(cut_words(_points_of(normal), starts)[0]) != len(normal):
+            raise ValueError("a piece of this model spans several words; words cannot be encoded alone")
         if model.encode("  a  ") != model.encode("  a  ".replace(" ", SPACE)) or model.decode(
             model.encode("  a  ")
         ) != "  a  ":
@@ -71,6 +92,12 @@ class PieceCodec:
             else " ⁇ ".encode() if k == "u" else t.replace(SPACE, " ").encode()
             for t, k in zip(pieces.texts, pieces.kinds, strict=True)
         ]
+        self.surface_bytes = np.frombuffer(b"".join(self.surfaces), np.uint8)
+        self.surface_ends = np.cumsum([0, *map(len, self.surfaces)])
+        # bytes above 127 form characters only together, and a leading space may follow an empty piece
+        self.alone = np.array([k == "b" and s > b"\x7f" for s, k in zip(self.surfaces, self.pieces.kinds, strict=True)])
+        self.empty = np.diff(self.surface_ends) == 0
+        self.spaced = np.array([s.startswith(b" ") for s in self.surfaces])
         self.symbols = np.arange(size, size + _POINTS, dtype=np.int32)
         for text, i in normal.items():
             if len(text) == 1:
@@ -106,7 +133,7 @@ class PieceCodec:
         self.keys = np.append(self.keys, -1)
         self.merged = np.append(self.merged, -1)
         self.pair_ranks = np.append(self.pair_ranks, _NONE)
-        self.store = WordStore(self.encode_words, max_words=400_000)
+        self.store = WordStore(cut_words, self.encode_words)
 
     @staticmethod
     def _slots(keys: np.ndarray) -> np.ndarray:
@@ -129,7 +156,7 @@ class PieceCodec:
     def merge(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Symbols of every word after all merges: (symbols, word of each symbol)."""
         lengths = np.fromiter(map(len, words), np.int64, len(words))
-        symbols = self.symbols[np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)]
+        symbols = self.symbols[_points_of(words)]
         word = np.repeat(np.arange(len(words)), lengths)
         rank, made = self._ranks(symbols, word, np.arange(len(symbols)))
         done_symbols, done_words = [], []
@@ -185,12 +212,33 @@ class PieceCodec:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in one array, and the number of ids of each text."""
-        return self.store.encode([_WORD.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts])
+        return self.store.encode([SPACE + t.replace(" ", SPACE) if t else "" for t in texts])
 
     def decode(self, ids: list[int]) -> str:
         text = b"".join(map(self.surfaces.__getitem__, ids)).decode("utf-8", "replace")
         return text[1:] if text.startswith(" ") else text
 
+    def decode_all(self, ids: np.ndarray, edges: np.ndarray) -> pa.Array:
+        """Texts of several runs of ids, which lie between consecutive edges."""
+        filled = np.flatnonzero(np.diff(edges))
+        first = ids[edges[filled]]
+        starts, sizes = self.surface_ends[ids], np.diff(self.surface_ends)[ids]
+        spaced = edges[filled][self.spaced[first]]
+        starts[spaced] += 1
+        sizes[spaced] -= 1
+        ends = np.concatenate(([0], np.cumsum(sizes)))
+        data = self.surface_bytes[np.arange(ends[-1]) + np.repeat(starts - ends[:-1], sizes)]
+        texts = pa.StringArray.from_buffers(
+            len(edges) - 1, pa.py_buffer(ends[edges].astype(np.int32)), pa.py_buffer(data)
+        )
+        odd = np.zeros(len(texts), bool)
+        odd[np.searchsorted(edges, np.flatnonzero(self.alone[ids]), "right") - 1] = True
+        odd[filled[self.empty[first]]] = True
+        if not odd.any():
+            return texts
+        again = [self.decode(ids[edges[i] : edges[i + 1]].tolist()) for i in np.flatnonzero(odd)]
+        return pc.replace_with_mask(texts, pa.array(odd), pa.array(again, pa.string()))
+
 
 @lru_cache(maxsize=2)
 def _codec(pieces: Pieces) -> PieceCodec:
@@ -224,8 +272,12 @@ def decoder(spark: SparkSession, model_path: str):
     pieces = spark.sparkContext.broadcast(Pieces.load(model_path))
 
     def decode(ids: pa.Array) -> pa.Array:
-        codec = _codec(pieces.value)
-        return pa.array([codec.decode(row.as_py() or []) for row in ids], pa.string())
+        codec, texts = _codec(pieces.value), []
+        for first in range(0, len(ids), _DECODED_ROWS):
+            part = ids.slice(first, _DECODED_ROWS)
+            counts = pc.fill_null(pc.list_value_length(part), 0).to_numpy(zero_copy_only=False)
+            texts.append(codec.decode_all(part.flatten().to_numpy(), np.concatenate(([0], np.cumsum(counts)))))
+        return pa.concat_arrays(texts) if texts else pa.array([], pa.string())
 
     return F.arrow_udf(decode, "string")
 

@@ -53,6 +53,15 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(up), np.cumprod(down)
 
 
+def span_hashes(points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One 64-bit hash for the code points of each span [start, end)."""
+    size = 1 << max(16, int(len(points)).bit_length())
+    up, down = _powers(size)
+    sums = np.zeros(len(points) + 1, np.uint64)
+    np.cumsum((points + np.uint32(1)) * up[: len(points)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts])
+
+
 @dataclass
 class TextArrays:
     """Code points of several texts, each followed by one line feed."""
@@ -89,11 +98,7 @@ class TextArrays:
 
     def span_hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """One 64-bit hash for the characters of each span [start, end)."""
-        size = 1 << max(16, int(len(self.points)).bit_length())
-        up, down = _powers(size)
-        sums = np.zeros(len(self.points) + 1, np.uint64)
-        np.cumsum((self.points + np.uint32(1)) * up[: len(self.points)], out=sums[1:])
-        return mix((sums[ends] - sums[starts]) * down[starts])
+        return span_hashes(self.points, starts, ends)
 
     def word_hashes(self) -> np.ndarray:
         return self.span_hashes(self.word_starts, self.word_ends)
