@@ -111,10 +111,11 @@ def cut_words(points: np.ndarray, text_starts: np.ndarray) -> tuple[np.ndarray,
 def _lowered(text: str) -> str:
     """A text in lower case, which the tokenizer ignores, so that fewer distinct words are left.
 
-    Texts with a capital sigma, whose small form depends on the place, or with
-    marks like those of special tokens keep their case.
+    Texts with a capital sigma, whose small form depends on the place, with a
+    dotted capital I, whose small form holds a combining mark, or with marks
+    like those of special tokens keep their case.
     """
-    return text if "\u03a3" in text or "<|" in text else text.lower()
+    return text if "\u03a3" in text or "\u0130" in text or "<|" in text else text.lower()
 
 
 @lru_cache(maxsize=1)
