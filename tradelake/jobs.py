@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tradelake.operators import (
     dated_nomenclature,
     levels,
+    prices,
+    product_names,
+    profile,
     ranking,
     releases,
     roster,
@@ -26,7 +29,7 @@ from tradelake.operators import (
     trends,
 )
 from tradelake.plans import gold as gold_plans
-from tradelake.plans import ingest, product_sketches
+from tradelake.plans import ingest, product_sketches, updates
 from tradelake.plans.lake import Lake
 from tradelake.session import new_work_dir
 from tradelake.sources import landings, nomenclature
@@ -366,6 +369,30 @@ def product_series_silver_check(spark: SparkSession, tables_dir: str) -> DataFra
     return gold_plans.check_series(spark, lake, DEFAULT_CODE, DEFAULT_STATE)
 
 
+def products_moving_together(
+    spark: SparkSession, tables_dir: str, code: str = DEFAULT_CODE, state: str = DEFAULT_STATE
+) -> DataFrame:
+    """How closely each product's monthly imports follow those of one product."""
+    return trends.products_moving_together(_weighted(load_tables(spark, tables_dir)), code, state)
+
+
+def product_search(spark: SparkSession, tables_dir: str, search: str = "medicamentos") -> DataFrame:
+    """Products whose descriptions have all words of a search, and their imports."""
+    t = load_tables(spark, tables_dir)
+    return product_names.product_search(_current(t), t.ncm_codes, search)
+
+
+def price_outlier_lines(spark: SparkSession, tables_dir: str, factor: float = 50) -> DataFrame:
+    """Lines priced far from their product's median price of the year."""
+    return prices.price_outlier_lines(_current(load_tables(spark, tables_dir)), factor)
+
+
+def landing_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nulls, distinct values and extremes of every column of every landing."""
+    t = load_tables(spark, tables_dir)
+    return profile.landing_profile(t.import_rows, t.landed_files)
+
+
 # --- loads and refreshes (write a lake) ------------------------------------
 
 
@@ -407,6 +434,11 @@ def refresh_years(
     return gold_plans.refresh_years(t, _lake(spark, "refresh", lake), years, state)
 
 
+def update_after_landings(spark: SparkSession, tables_dir: str, lake: str | None = None) -> DataFrame:
+    """Update a lake after each day with landings: changed years, then both charts; return its log."""
+    return updates.replay_landings(load_tables(spark, tables_dir), _lake(spark, "updates", lake))
+
+
 # --- recompute requests ---------------------------------------------------
 
 

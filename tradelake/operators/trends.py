@@ -1,4 +1,4 @@
-"""How a state's products develop: trailing years, surges, and drivers of growth."""
+"""How a state's products develop: trailing years, surges, drivers of growth, and products that move together."""
 
 from __future__ import annotations
 
@@ -102,6 +102,56 @@ def product_growth_drivers(lines: DataFrame, state: str = "SP", from_year: int =
     )
 
 
+def products_moving_together(weighted: DataFrame, code: str = "30043929", state: str = "SP") -> DataFrame:
+    """How closely each product's monthly imports follow those of one product in a state.
+
+    ``weighted`` are kept lines with their silver multiplicity. The series run
+    over all calendar months from the first to the last with imports of the
+    state; months without the product count as 0. A series that never changes
+    has no correlation.
+
+    Absent months are never made into rows: their share of the sums follows
+    from the number of months. The given product's series is one map of months.
+    """
+    monthly = (
+        weighted.where((F.col("sg_uf_ncm") == state) & F.col("co_mes").between(1, 12))
+        .groupBy((F.col("co_ano") * 12 + F.col("co_mes")).alias("month"), F.col("co_ncm").alias("ncm_code"))
+        .agg(F.sum(F.col("vl_fob") * F.col("mult")).alias("usd"))
+    )
+    of_code = F.when(F.col("ncm_code") == code, F.struct("month", F.col("usd").cast("double").alias("usd")))
+    given = monthly.agg(
+        (F.max("month") - F.min("month") + 1).alias("all_months"), F.map_from_entries(F.collect_list(of_code)).alias("given")
+    )
+    mean = lambda total: total / F.col("all_months")
+    y_mean = mean(F.aggregate(F.map_values("given"), F.lit(0.0), lambda a, v: a + v))
+    compared = (
+        monthly.where(F.col("ncm_code").isNotNull() & (F.col("ncm_code") != code))
+        .join(F.broadcast(given.withColumn("y_mean", y_mean)))
+        .withColumn("x_mean", mean(F.sum("usd").over(Window.partitionBy("ncm_code"))))
+    )
+    x = F.col("usd") - F.col("x_mean")
+    y = F.coalesce(F.try_element_at("given", "month"), F.lit(0.0)) - F.col("y_mean")
+    sums = compared.groupBy("ncm_code").agg(
+        F.count(F.lit(1)).alias("months"),
+        F.sum("usd").alias("usd"),
+        (F.sum(x * y) + F.first("x_mean") * F.sum(y)).alias("xy"),
+        F.sum(x * x).alias("xx"),
+        (F.min("usd") == F.max("usd")).alias("even"),
+        *[F.first(c).alias(c) for c in ("x_mean", "y_mean", "all_months", "given")],
+    )
+    absent = lambda months: F.col("all_months") - months
+    values, given_months = F.map_values("given"), F.size("given")
+    xx = F.col("xx") + absent(F.col("months")) * F.col("x_mean") ** 2
+    yy = F.aggregate(values, F.lit(0.0), lambda a, v: a + (v - F.col("y_mean")) ** 2) + absent(given_months) * F.col("y_mean") ** 2
+    constant = (F.col("even") & (absent(F.col("months")) == 0)) | (given_months == 0) | (
+        (absent(given_months) == 0) & (F.array_min(values) == F.array_max(values))
+    )
+    correlation = F.least(F.greatest(F.col("xy") / F.sqrt(xx) / F.sqrt(yy), F.lit(-1.0)), F.lit(1.0))
+    return sums.select(
+        "ncm_code", "months", (F.col("usd") / MILLION).alias("total_usd"), F.when(~constant, correlation).alias("correlation")
+    )
+
+
 TRAILING_YEAR_RANKING_SQL = f"""
 WITH {SILVER_CTES},
 dated AS (SELECT *, year * 12 + month - 1 AS number FROM silver WHERE month BETWEEN 1 AND 12),
@@ -150,3 +200,21 @@ SELECT ncm_code, v0 / 1e6 AS value_from, v1 / 1e6 AS value_to, (v1 - v0) / 1e6 A
        CASE WHEN sum(v0) OVER () <> 0 THEN (v1 - v0) / sum(v0) OVER () * 100 END AS contribution_pct
 FROM paired
 """
+
+PRODUCTS_MOVING_TOGETHER_SQL = f"""
+WITH {SILVER_CTES},
+monthly AS (
+    SELECT year * 12 + month AS number, ncm_code, sum(value_usd)::DOUBLE AS usd FROM silver
+    WHERE state = 'SP' AND month BETWEEN 1 AND 12 GROUP BY ALL
+),
+months AS (SELECT unnest(range(min(number), max(number) + 1)) AS number FROM monthly),
+series AS (
+    SELECT p.ncm_code, m.number, coalesce(x.usd, 0) AS x, coalesce(y.usd, 0) AS y, x.usd IS NOT NULL AS present
+    FROM (SELECT DISTINCT ncm_code FROM monthly WHERE ncm_code <> '30043929') p CROSS JOIN months m
+    LEFT JOIN monthly x ON x.ncm_code = p.ncm_code AND x.number = m.number
+    LEFT JOIN monthly y ON y.ncm_code = '30043929' AND y.number = m.number
+)
+SELECT ncm_code, count(*) FILTER (WHERE present) AS months, sum(x) / 1e6 AS total_usd,
+       CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS correlation
+FROM series GROUP BY ncm_code
+"""

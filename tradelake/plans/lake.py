@@ -73,6 +73,13 @@ class Lake:
     def product_sketches(self) -> str:
         return f"{self.root}/product_sketches"
 
+    @property
+    def updates(self) -> str:
+        return f"{self.root}/updates"
+
+    def chart(self, name: str) -> str:
+        return f"{self.root}/charts/{name}"
+
     @property
     def requests(self) -> str:
         return f"{self.root}/requests"

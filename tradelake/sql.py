@@ -11,6 +11,8 @@ from __future__ import annotations
 from tradelake.operators import (
     dated_nomenclature,
     levels,
+    prices,
+    product_names,
     ranking,
     releases,
     roster,
@@ -20,6 +22,7 @@ from tradelake.operators import (
     totals,
     trends,
 )
+from tradelake.plans import updates
 from tradelake.sources import landings, nomenclature
 
 
@@ -103,5 +106,9 @@ FROM g FULL JOIN s ON g.year = s.year
         "nomenclature_level_totals": levels.NOMENCLATURE_LEVEL_TOTALS_SQL,
         "import_surges": trends.IMPORT_SURGES_SQL,
         "product_growth_drivers": trends.PRODUCT_GROWTH_DRIVERS_SQL,
+        "products_moving_together": trends.PRODUCTS_MOVING_TOGETHER_SQL,
+        "product_search": product_names.PRODUCT_SEARCH_SQL,
+        "price_outlier_lines": prices.PRICE_OUTLIER_LINES_SQL,
+        "update_after_landings": updates.UPDATE_AFTER_LANDINGS_SQL,
         "landing_freshness": landings.LANDING_FRESHNESS_SQL,
     }
