@@ -6,8 +6,10 @@ import random
 import re
 from collections import Counter, defaultdict
 from itertools import permutations
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -192,3 +194,12 @@ def test_empty_tables_give_empty_results(spark):
     assert filter_audit.audit_orders(filter_audit.failure_counts(docs, labels)).count() == 0
     assert simhash_links.fingerprint_components(docs).count() == 0
     assert phrase_mining.collocations(docs).count() == 0
+
+
+def test_rare_pairs_leave_a_task_as_numbers():
+    words = [f"a-rather-long-word-{i}" for i in range(1000)]
+    texts = pa.record_batch([["en"], [" ".join(words).encode()]], ["lang", "text"])
+    every = SimpleNamespace(value=b"\xff" * (phrase_mining.MAP_BITS // 8))
+    (made,) = phrase_mining._count_pairs(10_000, every, iter([texts]))
+    assert sum(made["n"].to_pylist()) == made.num_rows == 999
+    assert made.nbytes <= 16 * made.num_rows
