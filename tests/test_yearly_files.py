@@ -9,7 +9,7 @@ from tradelake import schemas
 from tradelake.plans.ingest import read_silver
 from tradelake.plans.lake import Lake
 from tradelake.plans.landing import land_files, landing_log, load_files
-from tradelake.sources.csv_files import read_landed_csv, write_landed_csv
+from tradelake.sources.csv_files import has_line_breaks, read_landed_csv, write_landed_csv, write_landed_csv_each
 
 TEXTS = [None, "", " ", " x ", "a;b", 'q"q', '"', "\\", "a\\", "é", "a\nb", "a\r\nb", "\t", "NULL", "￾", "ł", "😀"]
 HEADER = "CO_NCM;EXTRA;VL_FOB;CO_ANO;CO_MES;CO_PAIS;SG_UF_NCM\n"
@@ -76,3 +76,36 @@ def test_loads_replace_only_years_that_landed(spark, tmp_path):
 def test_text_in_place_of_a_number_is_refused(spark, tmp_path, text):
     path = write_file(tmp_path / "a", "IMP_2020.csv", f"01012100;x;{text};2020;1;249;SP")
     assert land_files(spark, [path], str(tmp_path / "bronze")) == [None]
+
+
+def test_large_files_are_read_by_several_tasks(spark, tmp_path):
+    good = "01012100;x;5;2020;1;249;SP"
+    path = write_file(tmp_path / "a", "IMP_2020.csv", *[good] * 40_000)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300k")
+    try:
+        (landing,) = land_files(spark, [path], str(tmp_path / "bronze"))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    stored = spark.read.parquet(f"{tmp_path}/bronze/import_rows.parquet")
+    assert stored.count() == 40_000
+    assert len(stored.inputFiles()) > 1
+
+
+@pytest.mark.parametrize(
+    "text, breaks",
+    [("a;b", False), ('"a;""b""";c\r', False), ('"a', True), ('a"b;"x', True), ('b";c', True), ("a\rb", True), ("é;;", False)],
+)
+def test_lines_that_end_inside_a_field_are_found(spark, tmp_path, text, breaks):
+    (tmp_path / "f.csv").write_bytes(f"h;i\n{text}\n".encode("iso-8859-1"))
+    assert has_line_breaks(spark, [str(tmp_path / "f.csv")]) is breaks
+
+
+def test_files_written_together_keep_their_names(spark, tmp_path):
+    rows = [line(f"IMP_{year}.csv", 1, co_mes=month) for year in (2020, 2021) for month in (1, 2)]
+    names = ["IMP_2021.csv", "IMP_2022.csv", "IMP_2020.csv"]
+    paths = write_landed_csv_each(spark.createDataFrame(rows, schemas.IMPORT_ROWS), str(tmp_path / "files"), names)
+    bronze = str(tmp_path / "bronze")
+    land_files(spark, paths, bronze)
+    log = landing_log(spark, bronze).orderBy("attempt").select("file_name", "landed", "lines").collect()
+    assert [tuple(r) for r in log] == [("IMP_2021.csv", True, 2), ("IMP_2022.csv", True, 0), ("IMP_2020.csv", True, 2)]

@@ -29,7 +29,7 @@ from tradelake import schemas
 from tradelake.functions.codes import year_in_name
 from tradelake.plans.ingest import ingest_years, read_silver
 from tradelake.plans.lake import Lake, read_partitioned
-from tradelake.sources.csv_files import BAD_VALUE, MissingColumns, read_landed_csv
+from tradelake.sources.csv_files import BAD_VALUE, MissingColumns, has_line_breaks, read_landed_csv
 from tradelake.sources.tables import load_tables, table_path
 
 log = logging.getLogger(__name__)
@@ -58,7 +58,8 @@ def new_landing_id() -> int:
 
 
 def file_name_of(path: str) -> str:
-    return path.rstrip("/").split("/")[-1]
+    """The last part of a path; ``source_file=<name>``, a folder of a partitioned write, is called <name>."""
+    return path.rstrip("/").split("/")[-1].removeprefix("source_file=")
 
 
 def fault_of(error: Exception) -> tuple[int, str] | None:
@@ -91,7 +92,7 @@ def landing_log(spark: SparkSession, bronze_root: str) -> DataFrame:
 
 
 def _write_lines(spark: SparkSession, path: str, name: str, landing_id: int, bronze_root: str) -> int:
-    lines = read_landed_csv(spark, [path])
+    lines = read_landed_csv(spark, [path], line_breaks=has_line_breaks(spark, [path]))
     given = {c: F.col(c) if c in lines.columns else F.lit(None) for c in schemas.RECORD_COLUMNS}
     given |= {"source_file": F.lit(name), "landing_id": F.lit(landing_id)}
     written = Observation("landed_lines")

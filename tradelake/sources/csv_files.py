@@ -13,7 +13,7 @@ turned into empty text afterwards. ``write_landed_csv`` writes the same format.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.functions.codes import file_name_for_year, file_year
@@ -28,7 +28,12 @@ WRITE_OPTIONS = FORMAT | {
     "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    # parts that several tasks can read at once, also if text holds line breaks
+    "maxRecordsPerFile": "250000",
 }
+# A line that ends outside quotes, whatever stands before it.
+_FIELD = r'(?:"[^"\r]*+(?:""[^"\r]*+)*+"|[^";\r]*+)'
+WHOLE_LINE = rf"^{_FIELD}(?:;{_FIELD})*+\r?$"
 
 # Types of the record columns after casting from text.
 _RECORD_TYPES = {
@@ -69,6 +74,11 @@ def _number(column: Column, name: str, kind: str) -> Column:
     return F.when(column != QUOTED_EMPTY, F.coalesce(column.try_cast(kind), F.raise_error(complaint).cast(kind)))
 
 
+def has_line_breaks(spark: SparkSession, paths: list[str]) -> bool:
+    """Whether quoted text of the files may hold line breaks: some line ends inside a field."""
+    return not spark.read.text(paths, lineSep="\n").where(~F.col("value").rlike(WHOLE_LINE)).isEmpty()
+
+
 def read_landed_csv(
     spark: SparkSession, paths: list[str], columns: list[str] | None = None, line_breaks: bool = True
 ) -> DataFrame:
@@ -80,7 +90,7 @@ def read_landed_csv(
     name and ``file_year`` the year it names.
 
     Quoted text may hold line breaks, so a file is read by one task. Turn
-    ``line_breaks`` off to split large files that have none.
+    ``line_breaks`` off to split large files that have none (see ``has_line_breaks``).
     """
     raw = spark.read.options(**READ_OPTIONS, multiLine=line_breaks).csv(paths)
     by_lower = {c.lower(): c for c in raw.columns}
@@ -100,6 +110,10 @@ def read_landed_csv(
     )
 
 
+def _records(lines: DataFrame) -> list[Column]:
+    return [F.col(c).alias(c.upper()) for c in RECORD_COLUMNS if c in lines.columns]
+
+
 def write_landed_csv(lines: DataFrame, path: str) -> None:
     """Write the record columns of ``lines`` in the format of the published files.
 
@@ -107,9 +121,26 @@ def write_landed_csv(lines: DataFrame, path: str) -> None:
     a single file. Characters outside Latin-1 become '?', all other text
     survives unchanged.
     """
-    lines.select(*[F.col(c).alias(c.upper()) for c in RECORD_COLUMNS if c in lines.columns]).write.options(
-        **WRITE_OPTIONS
-    ).csv(path)
+    lines.select(*_records(lines)).write.options(**WRITE_OPTIONS).csv(path)
+
+
+def write_landed_csv_each(lines: DataFrame, folder: str, names: list[str]) -> list[str]:
+    """Write the lines of each source file of ``names`` as a file of its own, all in one pass.
+
+    Returns the paths in the order of ``names``: ``<folder>/source_file=<name>``.
+    A file without lines holds only the header.
+    """
+    written = Observation("written_files")
+    (
+        lines.where(F.col("source_file").isin(names))
+        .select(*_records(lines), "source_file")
+        .observe(written, F.collect_set("source_file").alias("names"))
+        .write.options(**WRITE_OPTIONS).partitionBy("source_file").csv(folder)
+    )
+    paths = {name: f"{folder}/source_file={name}" for name in names}
+    for name in set(names).difference(written.get["names"]):
+        write_landed_csv(lines.limit(0), paths[name])
+    return [paths[name] for name in names]
 
 
 def read_landed_csv_each(spark: SparkSession, paths: list[str]) -> DataFrame:
