@@ -292,3 +292,14 @@ def test_secrets_are_found_through_their_trigrams(spark):
     rows = secret_scan.find_secrets(docs_of(spark, texts)).orderBy("doc_id").collect()
     found = [",".join(f"{s.kind}:{s.start}:{s.end}" for s in r.secrets) for r in rows]
     assert found == ["assign:2:19", "", "access:0:20", "hex:1:25", "assign:0:31,hex:7:31", *[""] * len(ODD_TEXTS)]
+
+
+def test_filters_on_results_do_not_compute_them_again(spark, capsys):
+    docs = spark.createDataFrame([(1, "Made-up words for the test", "en")], "doc_id long, text string, lang string")
+    predict = language_profiles.language_of(language_profiles.learn_prototypes(docs))
+    for made, least in ((predict("text"), "made.score > 0"), (text_statistics.text_counts("text"), "made.n_words > 0")):
+        kept = docs.select("doc_id", made.alias("made")).filter(least)
+        capsys.readouterr()
+        kept.explain()
+        assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+        assert kept.count() == 1
