@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
+from threading import Barrier
+
 import pytest
+from pyspark.sql import functions as F
 
 from tables import line
 from tradelake import schemas
+from tradelake.plans import landing
 from tradelake.plans.ingest import read_silver
 from tradelake.plans.lake import Lake
 from tradelake.plans.landing import land_files, landing_log, load_files
-from tradelake.sources.csv_files import has_line_breaks, read_landed_csv, write_landed_csv, write_landed_csv_each
+from tradelake.sources.csv_files import (
+    has_line_breaks,
+    more_tasks_by_splitting,
+    read_landed_csv,
+    write_landed_csv,
+    write_landed_csv_each,
+)
 
 TEXTS = [None, "", " ", " x ", "a;b", 'q"q', '"', "\\", "a\\", "é", "a\nb", "a\r\nb", "\t", "NULL", "￾", "ł", "😀"]
 HEADER = "CO_NCM;EXTRA;VL_FOB;CO_ANO;CO_MES;CO_PAIS;SG_UF_NCM\n"
@@ -109,3 +119,32 @@ def test_files_written_together_keep_their_names(spark, tmp_path):
     land_files(spark, paths, bronze)
     log = landing_log(spark, bronze).orderBy("attempt").select("file_name", "landed", "lines").collect()
     assert [tuple(r) for r in log] == [("IMP_2021.csv", True, 2), ("IMP_2022.csv", True, 0), ("IMP_2020.csv", True, 2)]
+
+
+def test_lines_of_several_files_are_written_at_the_same_time(spark, tmp_path, monkeypatch):
+    good = "01012100;x;5;2020;1;249;SP"
+    paths = [write_file(tmp_path / folder, "IMP_2020.csv", *[good] * n) for n, folder in enumerate("ab", 1)]
+    both, write_lines = Barrier(2, timeout=120), landing._write_lines
+
+    def write_together(*args):
+        both.wait()
+        return write_lines(*args)
+
+    monkeypatch.setattr(landing, "_write_lines", write_together)
+    bronze = str(tmp_path / "bronze")
+    ids = land_files(spark, paths, bronze)
+    log = spark.read.parquet(f"{bronze}/landed_files.parquet").orderBy("landed_at").select("landing_id", "attempt", "lines")
+    assert [tuple(r) for r in log.collect()] == [(ids[0], 1, 1), (ids[1], 2, 2)]
+
+
+def test_only_large_files_are_searched_for_line_breaks(spark, tmp_path):
+    rows = spark.createDataFrame([line("IMP_2020.csv", 1)], schemas.IMPORT_ROWS)
+    write_landed_csv(rows.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(80_000)))).repartition(16), str(tmp_path / "parts"))
+    write_landed_csv(rows.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(80_000)))).coalesce(1), str(tmp_path / "one"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "600k")
+    try:
+        assert not more_tasks_by_splitting(spark, [str(tmp_path / "parts")])
+        assert more_tasks_by_splitting(spark, [str(tmp_path / "one")])
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

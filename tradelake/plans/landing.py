@@ -16,9 +16,13 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
+from pyspark import inheritable_thread_target
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +33,7 @@ from tradelake import schemas
 from tradelake.functions.codes import year_in_name
 from tradelake.plans.ingest import ingest_years, read_silver
 from tradelake.plans.lake import Lake, read_partitioned
-from tradelake.sources.csv_files import BAD_VALUE, MissingColumns, has_line_breaks, read_landed_csv
+from tradelake.sources.csv_files import BAD_VALUE, MissingColumns, has_line_breaks, more_tasks_by_splitting, read_landed_csv
 from tradelake.sources.tables import load_tables, table_path
 
 log = logging.getLogger(__name__)
@@ -38,6 +42,10 @@ LANDED = 200
 NOT_FOUND = 404
 MALFORMED = 422
 
+# Files of a series whose lines are written at the same time: while the last
+# tasks of one file run, free cores take up the next.
+FILES_AT_ONCE = 4
+
 # What reading or writing a file can raise.
 FAILURES = (PySparkException, Py4JJavaError, MissingColumns)
 
@@ -91,17 +99,20 @@ def landing_log(spark: SparkSession, bronze_root: str) -> DataFrame:
     )
 
 
-def _write_lines(spark: SparkSession, path: str, name: str, landing_id: int, bronze_root: str) -> int:
-    lines = read_landed_csv(spark, [path], line_breaks=has_line_breaks(spark, [path]))
+def _write_lines(spark: SparkSession, path: str, landing_id: int, bronze_root: str) -> int:
+    """Write the lines of one file under its landing id; how many there are.
+
+    Each landing has an output folder of its own, so several can be written at once.
+    """
+    line_breaks = not more_tasks_by_splitting(spark, [path]) or has_line_breaks(spark, [path])
+    lines = read_landed_csv(spark, [path], line_breaks=line_breaks)
     given = {c: F.col(c) if c in lines.columns else F.lit(None) for c in schemas.RECORD_COLUMNS}
-    given |= {"source_file": F.lit(name), "landing_id": F.lit(landing_id)}
+    given["source_file"] = F.lit(file_name_of(path))
     written = Observation("landed_lines")
     (
-        lines.select(*[given[f.name].cast(f.dataType).alias(f.name) for f in schemas.IMPORT_ROWS.fields])
+        lines.select(*[given[f.name].cast(f.dataType).alias(f.name) for f in schemas.IMPORT_ROWS.fields if f.name in given])
         .observe(written, F.count(F.lit(1)).alias("lines"))
-        .write.mode("append")
-        .partitionBy("landing_id")
-        .parquet(table_path(bronze_root, "import_rows"))
+        .write.parquet(f"{table_path(bronze_root, 'import_rows')}/landing_id={landing_id}")
     )
     return written.get["lines"]
 
@@ -110,30 +121,28 @@ def next_attempt(spark: SparkSession, bronze_root: str) -> int:
     return (attempts(spark, bronze_root).agg(F.max("attempt")).first()[0] or 0) + 1
 
 
-def land_file(
+def _log_attempt(
     spark: SparkSession,
     path: str,
     bronze_root: str,
-    landed_at: datetime | None = None,
-    attempt: int | None = None,
+    landing_id: int,
+    attempt: int,
+    landed_at: datetime | None,
+    write: Callable[[], int],
 ) -> int:
-    """Land one yearly CSV file, or folder of parts; return its landing id.
+    """Log how ``write``, which writes the lines of a file, ended; return the landing id.
 
-    The lines are written first (appended under ``landing_id=<id>``), the
-    log row last. A file that is itself at fault is logged as a failed
-    attempt; every failure raises.
+    A file that is itself at fault is logged as a failed attempt; every failure raises.
     """
-    landing_id = new_landing_id()
     name = file_name_of(path)
-    at = (landed_at or datetime.now(timezone.utc)).replace(tzinfo=None)
-    attempt = attempt or next_attempt(spark, bronze_root)
 
     def note(status: int, reason: str | None, lines: int) -> None:
+        at = (landed_at or datetime.now(timezone.utc)).replace(tzinfo=None)
         row = (landing_id, name, at, status, attempt, reason, lines)
         spark.createDataFrame([row], ATTEMPTS).write.mode("append").parquet(table_path(bronze_root, "landed_files"))
 
     try:
-        lines = _write_lines(spark, path, name, landing_id, bronze_root)
+        lines = write()
     except FAILURES as error:
         fault = fault_of(error)
         if fault:
@@ -144,23 +153,54 @@ def land_file(
     return landing_id
 
 
+def land_file(
+    spark: SparkSession,
+    path: str,
+    bronze_root: str,
+    landed_at: datetime | None = None,
+    attempt: int | None = None,
+) -> int:
+    """Land one yearly CSV file, or folder of parts; return its landing id.
+
+    The lines are written first (under ``landing_id=<id>``), the log row
+    last. A file that is itself at fault is logged as a failed attempt;
+    every failure raises.
+    """
+    landing_id = new_landing_id()
+    attempt = attempt or next_attempt(spark, bronze_root)
+    write = partial(_write_lines, spark, path, landing_id, bronze_root)
+    return _log_attempt(spark, path, bronze_root, landing_id, attempt, landed_at, write)
+
+
 def land_files(
     spark: SparkSession, paths: list[str], bronze_root: str, landed_at: datetime | None = None
 ) -> list[int | None]:
-    """Land several yearly files, one landing each, in the given order.
+    """Land several yearly files, one landing each, logged in the given order.
 
-    A faulty file is logged and gets None; the others still land. Failures
-    that are not the file's fault, such as a full disk, stop the series.
+    The lines of a few files are written at the same time. A faulty file is
+    logged and gets None; the others still land. Failures that are not the
+    file's fault, such as a full disk, stop the series: later files are not
+    logged, so no job reads what was written of them.
     """
     landed: list[int | None] = []
-    for attempt, path in enumerate(paths, next_attempt(spark, bronze_root)):
-        try:
-            landed.append(land_file(spark, path, bronze_root, landed_at, attempt))
-        except FAILURES as error:
-            if fault_of(error) is None:
-                raise
-            log.warning("%s was not landed: %s", path, fault_of(error)[1])
-            landed.append(None)
+    first = next_attempt(spark, bronze_root)
+    ids = [new_landing_id() for _ in paths]
+    pool = ThreadPoolExecutor(FILES_AT_ONCE)
+    try:
+        writes = [
+            pool.submit(inheritable_thread_target(spark)(_write_lines), spark, path, landing_id, bronze_root)
+            for path, landing_id in zip(paths, ids)
+        ]
+        for attempt, (path, landing_id, write) in enumerate(zip(paths, ids, writes), first):
+            try:
+                landed.append(_log_attempt(spark, path, bronze_root, landing_id, attempt, landed_at, write.result))
+            except FAILURES as error:
+                if fault_of(error) is None:
+                    raise
+                log.warning("%s was not landed: %s", path, fault_of(error)[1])
+                landed.append(None)
+    finally:
+        pool.shutdown(cancel_futures=True)
     return landed
 
 

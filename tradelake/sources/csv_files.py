@@ -79,6 +79,15 @@ def has_line_breaks(spark: SparkSession, paths: list[str]) -> bool:
     return not spark.read.text(paths, lineSep="\n").where(~F.col("value").rlike(WHOLE_LINE)).isEmpty()
 
 
+def more_tasks_by_splitting(spark: SparkSession, paths: list[str]) -> bool:
+    """Whether more tasks could read the files if large ones were split between them.
+
+    Files that come in parts of moderate size are read by as many tasks whole.
+    """
+    split, whole = (spark.read.text(paths, wholetext=w).rdd.getNumPartitions() for w in (False, True))
+    return split > whole
+
+
 def read_landed_csv(
     spark: SparkSession, paths: list[str], columns: list[str] | None = None, line_breaks: bool = True
 ) -> DataFrame:
