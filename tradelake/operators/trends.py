@@ -117,6 +117,7 @@ def products_moving_together(weighted: DataFrame, code: str = "30043929", state:
         weighted.where((F.col("sg_uf_ncm") == state) & F.col("co_mes").between(1, 12))
         .groupBy((F.col("co_ano") * 12 + F.col("co_mes")).alias("month"), F.col("co_ncm").alias("ncm_code"))
         .agg(F.sum(F.col("vl_fob") * F.col("mult")).alias("usd"))
+        .localCheckpoint()  # used twice; the lines are read once
     )
     of_code = F.when(F.col("ncm_code") == code, F.struct("month", F.col("usd").cast("double").alias("usd")))
     given = monthly.agg(
